@@ -43,7 +43,7 @@ def jnumber(v: Column, key: str, dtype=NUM) -> Column:
     k = jkind(v, key)
     return (F.when(k.rlike(_NUMERIC_KINDS), F.try_variant_get(v, f"$['{key}']", dtype.simpleString()))
             .when(k == F.lit("STRING"),
-                  F.try_cast(F.try_variant_get(v, f"$['{key}']", "string"), dtype.simpleString())))
+                  F.try_variant_get(v, f"$['{key}']", "string").try_cast(dtype.simpleString())))
 
 
 def jnumber_ok(v: Column, key: str, dtype=NUM) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steelyard.operators import payables
+from steelyard.operators import access, costing, payables, quality, workflow
 from steelyard.sources.tables import Tables
 
 
@@ -22,3 +22,165 @@ def backfill_payables(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return payables.backfill_payables(t.jobs, t.invoices, t.technician_quotes,
                                       t.technician_payments)
+
+
+def _snapshots(t: Tables, *names: str) -> dict[str, DataFrame]:
+    return {n: t.table(n) for n in names}
+
+
+WORKSHOP = ("users", "customers", "jobs", "job_costing", "job_material_items",
+            "technician_quotes", "invoices", "technician_payments", "inventory_items",
+            "suppliers", "material_requests")
+
+
+def resolve_actors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.resolve_actors(t.workshop_commands, t.users)
+
+
+def manageable_jobs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.manageable_jobs(t.users, t.jobs)
+
+
+def visible_jobs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.visible_jobs(t.users, t.jobs)
+
+
+def visible_job_records(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.visible_job_records(t.users, t.jobs, t.job_costing, t.job_material_items, t.invoices)
+
+
+def visible_labour_records(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.visible_labour_records(t.users, t.jobs, t.technician_quotes, t.technician_payments)
+
+
+def visible_department_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.visible_department_rows(t.users, t.inventory_items, t.suppliers, t.customers,
+                                          t.material_requests)
+
+
+def assignable_technicians(spark: SparkSession, root: str) -> DataFrame:
+    return access.assignable_technicians(Tables(spark, root).users)
+
+
+def profile_media_scope(spark: SparkSession, root: str) -> DataFrame:
+    return access.profile_media_scope(Tables(spark, root).users)
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.constraint_violations(_snapshots(t, *quality.constraint_rules()))
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(_snapshots(Tables(spark, root), *WORKSHOP))
+
+
+def duplicate_staff_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_staff_ids(Tables(spark, root).users)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(_snapshots(Tables(spark, root), *WORKSHOP))
+
+
+def tenant_reference_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.tenant_reference_audit(t.jobs, t.customers, t.users,
+                                          {"job_costing": t.job_costing, "invoices": t.invoices})
+
+
+def validate_material_items(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.validate_material_items(t.job_material_items, t.jobs)
+
+
+def supplier_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.supplier_completeness(Tables(spark, root).suppliers)
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Delete every cancelled job with its children; returns the deleted rows."""
+    t = Tables(spark, root)
+    doomed = t.jobs.filter("status = 'cancelled'").select(t.jobs["id"].alias("job_id"))
+    deleted, _ = quality.cascade_delete(t.jobs, _snapshots(t, *quality.JOB_CHILDREN), doomed)
+    return deleted
+
+
+def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return quality.merge_costing(Tables(spark, root).job_costing)
+
+
+def explode_material_items(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return costing.explode_material_items(t.commands("save_job_costing", "create_job_itemised"))
+
+
+def price_jobs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return costing.price_jobs(t.job_costing, t.job_material_items)
+
+
+def create_jobs_flat(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return costing.create_jobs_flat(t.commands("create_job"), t.users, t.customers)
+
+
+def create_jobs_itemised(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return costing.create_jobs_itemised(t.commands("create_job_itemised"), t.users, t.customers)
+
+
+def recost_jobs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = costing.recost_jobs(t.commands("save_job_costing"), t.users, t.jobs, t.job_costing,
+                            t.job_material_items)
+    return b.verdicts.select("cmd_id", "job_id", "accepted", "selling_price", "final_quoted_price")
+
+
+def _wf_cmds(t: Tables, *names: str) -> DataFrame:
+    return t.commands(*names)
+
+
+def advance_jobs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = workflow.advance_jobs(t.commands("advance_job"), t.users, t.jobs)
+    return b.verdicts.select("cmd_id", "job_id", "accepted", "status_after")
+
+
+def request_stage_approvals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = workflow.request_stage_approvals(t.commands("request_stage_approval"), t.users, t.jobs)
+    return b["job_stage_approval_requests"].drop("seq")
+
+
+def approve_stages(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    req = workflow.request_stage_approvals(t.commands("request_stage_approval"), t.users, t.jobs)
+    b = workflow.approve_stages(t.commands("approve_stage_submission"), t.users, t.jobs,
+                                req["job_stage_approval_requests"])
+    return b["jobs_changed"]
+
+
+def request_ncrs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = workflow.request_ncrs(t.commands("request_ncr_approval"), t.users, t.jobs)
+    return b["ncr_approval_requests"].drop("seq", "business_id", "requested_by", "created_at")
+
+
+def approve_ncrs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    req = workflow.request_ncrs(t.commands("request_ncr_approval"), t.users, t.jobs)
+    b = workflow.approve_ncrs(t.commands("approve_ncr"), t.users, t.jobs, req["ncr_approval_requests"])
+    return b.verdicts.select("cmd_id", "request_id", "accepted", "job_id", "stage_after")
+
+
+def job_state_from_log(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    v = workflow.job_state_from_log(t.commands(*workflow.WORKFLOW_COMMANDS), t.users, t.jobs)
+    return v.select("cmd_id", "command", "job_id", "accepted", "status_after", "stage_after")
