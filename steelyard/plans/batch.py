@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steelyard.operators import access, costing, payables, quality, workflow
+from steelyard.operators import access, billing, costing, payables, quality, workflow
 from steelyard.sources.tables import Tables
 
 
@@ -184,3 +184,49 @@ def job_state_from_log(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     v = workflow.job_state_from_log(t.commands(*workflow.WORKFLOW_COMMANDS), t.users, t.jobs)
     return v.select("cmd_id", "command", "job_id", "accepted", "status_after", "stage_after")
+
+
+def submit_labour_quotes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = billing.submit_labour_quotes(t.commands("submit_technician_quote"), t.users, t.jobs, t.technician_quotes)
+    return b["technician_quotes"].select("job_id", "technician_id", "proposed_amount", "agreed_amount", "status",
+                                         "notes", "n_accepted")
+
+
+def agree_labour_quotes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = billing.agree_labour_quotes(t.commands("set_agreed_labour_quote"), t.users, t.jobs, t.technician_quotes,
+                                    t.invoices, t.technician_payments)
+    return b.verdicts.select("cmd_id", "job_id", "accepted", "changed", "agreed_amount")
+
+
+def issue_invoices(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = billing.issue_invoices(t.commands("create_customer_invoice"), t.users, t.jobs, t.job_costing, t.invoices)
+    return b.verdicts.select("cmd_id", "job_id", "accepted", "invoice_id", "total")
+
+
+def set_invoice_status(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = billing.set_invoice_status(t.commands("set_invoice_paid_status"), t.users, t.jobs, t.invoices,
+                                   t.technician_quotes, t.technician_payments)
+    return b.verdicts.select("cmd_id", "invoice_id", "accepted", "status_after")
+
+
+def settle_technician_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = billing.settle_technician_payments(t.commands("mark_technician_paid"), t.users, t.technician_payments)
+    return b["changed"]
+
+
+def backfill_quoted_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    changed, _ = billing.backfill_quoted_prices(t.jobs, t.job_costing)
+    return changed
+
+
+def backfill_invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    _, jobs_after = billing.backfill_quoted_prices(t.jobs, t.job_costing)
+    changed, _ = billing.backfill_invoice_totals(t.invoices, jobs_after, t.job_costing)
+    return changed
