@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steelyard.operators import access, billing, costing, payables, quality, workflow
+from steelyard.operators import access, billing, costing, payables, quality, stock, workflow
 from steelyard.sources.tables import Tables
 
 
@@ -230,3 +230,34 @@ def backfill_invoice_totals(spark: SparkSession, root: str) -> DataFrame:
     _, jobs_after = billing.backfill_quoted_prices(t.jobs, t.job_costing)
     changed, _ = billing.backfill_invoice_totals(t.invoices, jobs_after, t.job_costing)
     return changed
+
+
+def apply_stock_moves(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = stock.apply_stock_moves(t.commands("move_inventory"), t.users, t.inventory_items, t.jobs)
+    return b.verdicts.select("cmd_id", "item_id", "accepted", "balance_after")
+
+
+def create_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    b = stock.create_purchase_orders(t.commands("create_purchase_order"), t.users, t.suppliers, t.inventory_items)
+    return b["purchase_orders"].select("order_id", "business_id", "order_number", "n_lines", "subtotal", "tax",
+                                       "total", "status")
+
+
+def receive_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.receive_purchase_orders(t.commands("receive_purchase_order"), t.commands("create_purchase_order"),
+                                         t.users, t.suppliers, t.inventory_items)
+
+
+def request_materials(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.request_materials(t.commands("request_job_material"), t.users, t.jobs, t.inventory_items,
+                                   t.material_requests)
+
+
+def review_material_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.review_material_requests(t.commands("review_material_request"), t.commands("request_job_material"),
+                                          t.users, t.inventory_items, t.material_requests, t.jobs)
