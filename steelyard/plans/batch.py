@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steelyard.operators import access, billing, costing, payables, quality, stock, workflow
+from steelyard.operators import (access, billing, costing, feeds, payables, quality, reports, risk, staff, stock,
+                                 workflow)
 from steelyard.sources.tables import Tables
 
 
@@ -261,3 +262,121 @@ def review_material_requests(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return stock.review_material_requests(t.commands("review_material_request"), t.commands("request_job_material"),
                                           t.users, t.inventory_items, t.material_requests, t.jobs)
+
+
+def open_job_list(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return feeds.open_job_list(t.users, t.jobs)
+
+
+def material_request_list(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return feeds.material_request_list(t.users, t.material_requests, t.inventory_items, t.jobs)
+
+
+def inventory_catalog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return feeds.inventory_catalog(t.users, t.inventory_items)
+
+
+def notify_material_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return feeds.notify_material_requests(t.users, t.material_requests, t.inventory_items)
+
+
+def pending_approval_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Stage and NCR requests judged against the snapshot, with the log's approvals applied."""
+    sreq = workflow.request_stage_approvals(t.commands("request_stage_approval"), t.users, t.jobs)
+    s = workflow.approve_stages(t.commands("approve_stage_submission"), t.users, t.jobs,
+                                sreq["job_stage_approval_requests"])
+    nreq = workflow.request_ncrs(t.commands("request_ncr_approval"), t.users, t.jobs)
+    n = workflow.approve_ncrs(t.commands("approve_ncr"), t.users, t.jobs, nreq["ncr_approval_requests"])
+    return s["job_stage_approval_requests"], n["ncr_approval_requests"]
+
+
+def notify_approvals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    s, n = pending_approval_requests(t)
+    return feeds.notify_approvals(t.users, t.jobs, s, n)
+
+
+def notify_payments_due(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return feeds.notify_payments_due(t.users, t.technician_payments)
+
+
+def notify_job_deadlines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return feeds.notify_job_deadlines(t.users, t.jobs)
+
+
+def role_notifications(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    s, n = pending_approval_requests(t)
+    return feeds.role_notifications(t.users, t.jobs, t.material_requests, t.inventory_items,
+                                    t.technician_payments, s, n)
+
+
+def technician_earnings_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.technician_earnings_summary(t.technician_payments, t.users)
+
+
+def receivables_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    return reports.receivables_by_tenant(Tables(spark, root).invoices)
+
+
+def stock_shortfall_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.stock_shortfall_report(t.inventory_items, t.material_requests)
+
+
+def command_log_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.command_log_profile(t.workshop_commands, t.users)
+
+
+def busiest_stock_items(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.busiest_stock_items(t.workshop_commands, t.inventory_items)
+
+
+def job_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.job_lead_time_quantiles(Tables(spark, root).jobs)
+
+
+def daily_active_callers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.daily_active_callers(t.workshop_commands, t.users)
+
+
+def rework_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    v = workflow.job_state_from_log(t.commands(*workflow.WORKFLOW_COMMANDS), t.users, t.jobs)
+    reworked = v.filter((v["command"] == "approve_ncr") & v["accepted"]).select("job_id")
+    return risk.rework_risk_scores(t.jobs, t.job_material_items, reworked)
+
+
+def onboard_businesses(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return staff.onboard_businesses(t.commands("register_business"))["registrations"]
+
+
+def onboard_members(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return staff.onboard_members(t.commands("create_team_member"), t.users)["members"].drop("created_at", "seq")
+
+
+def deactivate_members(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return staff.deactivate_members(t.commands("remove_team_member"), t.users, t.jobs)["cleared"]
+
+
+def update_members(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return staff.update_members(t.commands("update_team_member"), t.users, t.jobs)["changed"]
+
+
+def set_profile_photos(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return staff.set_profile_photos(t.commands("set_my_profile_photo"), t.users)["photos"]
