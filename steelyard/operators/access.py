@@ -171,33 +171,107 @@ def profile_media_scope(users: DataFrame) -> DataFrame:
             .distinct())
 
 
-def job_media_scope(users: DataFrame, jobs: DataFrame, objects: DataFrame) -> DataFrame:
-    """Job-photo objects each user may read or upload.
+def job_media_grants(users: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Job-photo folders each user may read and upload to: ``tenant/job/``.
 
-    ``objects`` holds object names ``tenant/job/file``. A user reads and
-    uploads an object when its tenant folder is their tenant and its job
-    folder is a job they can manage or are assigned to. The file name itself
-    is not a folder, so ``tenant/file`` has no job folder.
+    Owners and managing delegates get the jobs they can manage; technicians
+    the jobs assigned to them in their own tenant.
     """
-    parts = F.split(F.col("object_name"), "/", -1)
-    n = F.size(parts)
-    o = objects.select("object_name").distinct().select(
-        "object_name",
-        F.try_element_at(parts, F.lit(1)).alias("_bid"),
-        F.when(n >= 3, F.try_element_at(parts, F.lit(2))).alias("job_id"))
     m = manageable_jobs(users, jobs).withColumnRenamed("user_id", "viewer_id")
     assigned = (users.filter(F.col("role") == TECHNICIAN)
                 .select(F.col("id").alias("viewer_id"), F.col("business_id").alias("_ub"))
                 .join(jobs.select(F.col("id").alias("job_id"), F.col("technician_id").alias("viewer_id"),
                                   F.col("business_id").alias("_jb")), "viewer_id")
                 .filter(F.col("_ub") == F.col("_jb")).select("viewer_id", "job_id"))
-    grants = m.unionByName(assigned).distinct()
-    jb = jobs.select(F.col("id").alias("job_id"), F.col("business_id").alias("_jbid"))
-    return (o.join(jb, "job_id").filter(F.col("_jbid") == F.col("_bid"))
-            .join(grants, "job_id")
-            .select("viewer_id", "object_name", "job_id",
-                    F.lit(True).alias("can_read"), F.lit(True).alias("can_upload"))
-            .distinct())
+    jb = jobs.select(F.col("id").alias("job_id"), F.col("business_id"))
+    return (m.unionByName(assigned).distinct().join(jb, "job_id")
+            .select("viewer_id", "job_id", F.concat_ws("/", "business_id", "job_id").alias("folder"),
+                    F.lit(True).alias("can_read"), F.lit(True).alias("can_upload")))
+
+
+def job_media_scope(users: DataFrame, jobs: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+    """Job-photo objects (or, without a catalogue, folders) each user may read or upload.
+
+    ``objects`` holds object names ``tenant/job/file`` in the job-photo
+    bucket. An object is in scope when its first folder is the job's tenant
+    and its second folder a job the user may see; the file name is not a
+    folder, so ``tenant/file`` has none.
+    """
+    grants = job_media_grants(users, jobs)
+    if objects is None:
+        return grants
+    parts = F.split(F.col("object_name"), "/", -1)
+    n = F.size(parts)
+    o = objects.select("object_name").distinct().select(
+        "object_name", F.when(n >= 3, F.concat_ws("/", F.try_element_at(parts, F.lit(1)),
+                                                  F.try_element_at(parts, F.lit(2)))).alias("folder"))
+    return o.join(grants, "folder").select("viewer_id", "object_name", "job_id", "can_read", "can_upload")
+
+
+def visible_collaboration(users: DataFrame, jobs: DataFrame, rows: dict[str, DataFrame]) -> DataFrame:
+    """(viewer_id, table_name, row_id) for attachments, messages and stage or NCR requests.
+
+    Each table in ``rows`` has id, business_id, job_id and, for requests,
+    requested_by. Readers: the tenant's owner, a delegate who can manage the
+    job, the job's assigned technician, and the original requester (who
+    keeps access after reassignment).
+    """
+    m = manageable_jobs(users, jobs).withColumnRenamed("user_id", "viewer_id")
+    delegates = m.join(users.filter(F.col("role") == DELEGATE).select(F.col("id").alias("viewer_id")), "viewer_id")
+    ub = users.select(F.col("id").alias("viewer_id"), F.col("business_id").alias("_vbid"))
+    jt = jobs.select(F.col("id").alias("job_id"), F.col("technician_id").alias("_tech"))
+    out = []
+    for name, df in rows.items():
+        r = df.select(F.col("id").alias("row_id"), F.col("business_id").alias("_bid"), "job_id",
+                      (F.col("requested_by") if "requested_by" in df.columns else F.lit(None).cast("string")).alias("_by"))
+        out.append(_grant_role(r, users, name, OWNER))
+        out.append(r.join(delegates, "job_id").join(ub, "viewer_id").filter(F.col("_vbid") == F.col("_bid"))
+                   .select("viewer_id", F.lit(name).alias("table_name"), "row_id"))
+        tech = r.join(jt, "job_id").filter(F.col("_tech").isNotNull()).withColumnRenamed("_tech", "viewer_id")
+        out.append(tech.join(ub, "viewer_id").filter(F.col("_vbid") == F.col("_bid"))
+                   .select("viewer_id", F.lit(name).alias("table_name"), "row_id"))
+        req = r.filter(F.col("_by").isNotNull()).withColumnRenamed("_by", "viewer_id")
+        out.append(req.join(ub, "viewer_id").filter(F.col("_vbid") == F.col("_bid"))
+                   .select("viewer_id", F.lit(name).alias("table_name"), "row_id"))
+    return _union(out).distinct()
+
+
+def authorize_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
+    """Split a change feed into allowed and denied writes under the row policies.
+
+    ``changes`` has change_id, actor_id, table_name, op (insert, update,
+    delete) and ``before`` / ``after`` structs with the policy columns
+    (business_id, created_by, technician_id, job_id). Inserts test the new
+    row, deletes the old, updates both. Direct writes to labour quotes,
+    technician payments and the audit log are always denied.
+    """
+    u = users.select(F.col("id").alias("actor_id"), F.col("business_id").alias("_abid"), F.col("role").alias("_role"),
+                     active().alias("_active"))
+    c = changes.join(u, "actor_id", "left")
+
+    def job_write(row: str):
+        same = F.col(f"{row}.business_id") == F.col("_abid")
+        return same & ((F.col("_role") == OWNER)
+                       | ((F.col("_role") == DELEGATE) & (F.col(f"{row}.created_by") == F.col("actor_id"))))
+
+    def tenant_write(row: str, *roles: str):
+        return (F.col(f"{row}.business_id") == F.col("_abid")) & F.col("_role").isin(*roles)
+
+    rules = {
+        "jobs": job_write,
+        "customers": lambda r: tenant_write(r, OWNER, DELEGATE),
+        "inventory_items": lambda r: tenant_write(r, OWNER, STORE),
+        "suppliers": lambda r: tenant_write(r, OWNER, STORE),
+        "invoices": lambda r: tenant_write(r, OWNER, ACCOUNTANT),
+    }
+    never = ("technician_quotes", "technician_payments", "job_audit_log")
+    decision = F.lit(False)
+    for table, rule in rules.items():
+        test = (F.when(F.col("op") == "insert", rule("after")).when(F.col("op") == "delete", rule("before"))
+                .when(F.col("op") == "update", rule("before") & rule("after")))
+        decision = F.when(F.col("table_name") == table, F.coalesce(test, F.lit(False))).otherwise(decision)
+    decision = F.when(F.col("table_name").isin(*never), F.lit(False)).otherwise(decision)
+    return c.select("change_id", "actor_id", "table_name", "op", decision.alias("allowed"))
 
 
 def visible_audit_trail(users: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ operators together and returns the result DataFrame without running it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from steelyard.operators import (access, billing, costing, feeds, payables, quality, reports, risk, staff, stock,
                                  workflow)
@@ -380,3 +381,49 @@ def update_members(spark: SparkSession, root: str) -> DataFrame:
 def set_profile_photos(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return staff.set_profile_photos(t.commands("set_my_profile_photo"), t.users)["photos"]
+
+
+def audit_events(t: Tables) -> DataFrame:
+    """The audit log of the whole command log, each command kind judged as its own batch."""
+    from steelyard.operators import audit
+    flat = costing.create_jobs(t.commands("create_job"), t.users, t.customers, itemised=False)
+    item = costing.create_jobs(t.commands("create_job_itemised"), t.users, t.customers, itemised=True)
+    jobs_all = t.jobs.unionByName(flat["jobs"]).unionByName(item["jobs"])
+    rec = costing.recost_jobs(t.commands("save_job_costing"), t.users, t.jobs, t.job_costing, t.job_material_items)
+    adv = workflow.advance_jobs(t.commands("advance_job"), t.users, t.jobs)
+    sreq = workflow.request_stage_approvals(t.commands("request_stage_approval"), t.users, t.jobs)
+    st = workflow.approve_stages(t.commands("approve_stage_submission"), t.users, t.jobs,
+                                 sreq["job_stage_approval_requests"])
+    nreq = workflow.request_ncrs(t.commands("request_ncr_approval"), t.users, t.jobs)
+    nc = workflow.approve_ncrs(t.commands("approve_ncr"), t.users, t.jobs, nreq["ncr_approval_requests"])
+    ag = billing.agree_labour_quotes(t.commands("set_agreed_labour_quote"), t.users, t.jobs, t.technician_quotes,
+                                     t.invoices, t.technician_payments)
+    inv = billing.issue_invoices(t.commands("create_customer_invoice"), t.users, t.jobs, t.job_costing, t.invoices)
+    ps = billing.set_invoice_status(t.commands("set_invoice_paid_status"), t.users, t.jobs, t.invoices,
+                                    t.technician_quotes, t.technician_payments)
+    se = billing.settle_technician_payments(t.commands("mark_technician_paid"), t.users, t.technician_payments)
+    # Creation events come from the jobs themselves, created ones included.
+    logs = [b["job_audit_log"] for b in (rec, adv, st, nc, ag, inv, ps, se)]
+    return audit.job_audit_events(jobs_all, logs)
+
+
+def job_audit_events(spark: SparkSession, root: str) -> DataFrame:
+    return audit_events(Tables(spark, root, checkpoint_commands=True)).drop("details")
+
+
+def visible_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root, checkpoint_commands=True)
+    return access.visible_audit_trail(t.users, t.jobs, audit_events(t))
+
+
+def visible_collaboration(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    s, n = pending_approval_requests(t)
+    rows = {"job_stage_approval_requests": s.withColumnRenamed("request_id", "id"),
+            "ncr_approval_requests": n.withColumnRenamed("request_id", "id")}
+    return access.visible_collaboration(t.users, t.jobs, rows)
+
+
+def job_media_scope(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.job_media_scope(t.users, t.jobs)

@@ -22,9 +22,10 @@ class Tables:
     prunes columns and pushes filters into the Parquet scan per use.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, checkpoint_commands: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.checkpoint_commands = checkpoint_commands
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -77,9 +78,29 @@ class Tables:
     def workshop_commands(self) -> DataFrame:
         return self.table("workshop_commands")
 
+    @cached_property
+    def all_commands(self) -> DataFrame:
+        """The whole log, one row per cmd_id.
+
+        Jobs that cut the log into many branches ask for it to be
+        checkpointed once into the shared checkpoint folder, so the branches
+        read the clean log instead of re-scanning and re-shuffling it.
+        """
+        log = distinct_commands(self.workshop_commands)
+        if self.checkpoint_commands:
+            from steelyard.session import checkpoint_root
+            checkpoint_root(self.spark)
+            log = log.checkpoint(eager=True)
+        return log
+
     def commands(self, *names: str) -> DataFrame:
-        """Commands of the given kinds, one row per cmd_id."""
-        return distinct_commands(self.workshop_commands, *names)
+        """Commands of the given kinds, one row per cmd_id.
+
+        Every kind is cut from the same de-duplicated log, so a job that
+        needs several kinds scans and shuffles the log once (Spark reuses
+        the identical exchange).
+        """
+        return self.all_commands.filter(F.col("command").isin(*names)) if names else self.all_commands
 
 
 def distinct_commands(log: DataFrame, *names: str) -> DataFrame:
