@@ -204,9 +204,16 @@ def _audit(judged: DataFrame, action: str, job_col: str, details: Column | None
                      F.col("ts").alias("created_at"))
 
 
-def create_jobs(cmds: DataFrame, users: DataFrame, customers: DataFrame, itemised: bool) -> Batch:
-    """Judge create_job (flat) or create_job_itemised commands and emit their rows."""
-    judged = _create(cmds, users, customers, itemised)
+def create_jobs(cmds: DataFrame, users: DataFrame, customers: DataFrame, itemised: bool,
+                checkpoint: bool = False) -> Batch:
+    """Judge create_job (flat) or create_job_itemised commands and emit their rows.
+
+    With ``checkpoint`` the judged commands are materialised once, so the
+    several tables derived from them do not re-parse the arguments.
+    """
+    judged = _create(cmds, users, customers, itemised).drop("v")
+    if checkpoint:
+        judged = judged.checkpoint(eager=True)
     verdicts = judged.select(
         "cmd_id", "seq", "command", "reason", F.col("reason").isNull().alias("accepted"),
         F.when(F.col("reason").isNull(), F.col("cmd_id")).alias("job_id"),
@@ -256,9 +263,11 @@ def judge_recost(cmds: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFram
 
 
 def recost_jobs(cmds: DataFrame, users: DataFrame, jobs: DataFrame, costing: DataFrame,
-                lines: DataFrame) -> Batch:
+                lines: DataFrame, checkpoint: bool = False) -> Batch:
     """Apply save_job_costing commands; the last accepted command per job decides its state."""
     judged = judge_recost(cmds, users, jobs)
+    if checkpoint:
+        judged = judged.checkpoint(eager=True)
     ok = judged.filter(F.col("reason").isNull())
     last = latest_per(ok, "job_id", [F.col("seq").desc()])
     final = (judged.select("job_id", "old_quoted_price").distinct()
