@@ -427,3 +427,33 @@ def visible_collaboration(spark: SparkSession, root: str) -> DataFrame:
 def job_media_scope(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return access.job_media_scope(t.users, t.jobs)
+
+
+def _stream_out(spark: SparkSession, name: str) -> str:
+    from steelyard.session import run_folder
+    return run_folder(spark, name)
+
+
+def ingest_command_stream(spark: SparkSession, root: str) -> DataFrame:
+    from steelyard.streaming import jobs as streams
+    return streams.ingest_command_stream(spark, root, _stream_out(spark, "ingest_command_stream"))
+
+
+def stream_job_audit(spark: SparkSession, root: str) -> DataFrame:
+    from steelyard.streaming import jobs as streams
+    return streams.stream_job_audit(spark, root, _stream_out(spark, "stream_job_audit"))
+
+
+def stream_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    from steelyard.streaming import jobs as streams
+    return streams.stream_stock_ledger(spark, root, _stream_out(spark, "stream_stock_ledger"))
+
+
+def stream_job_state(spark: SparkSession, root: str) -> DataFrame:
+    from steelyard.streaming import jobs as streams
+    return streams.stream_job_state(spark, root, _stream_out(spark, "stream_job_state"))
+
+
+def stream_payables(spark: SparkSession, root: str) -> DataFrame:
+    from steelyard.streaming import jobs as streams
+    return streams.stream_payables(spark, root, _stream_out(spark, "stream_payables"))
