@@ -457,3 +457,15 @@ def stream_job_state(spark: SparkSession, root: str) -> DataFrame:
 def stream_payables(spark: SparkSession, root: str) -> DataFrame:
     from steelyard.streaming import jobs as streams
     return streams.stream_payables(spark, root, _stream_out(spark, "stream_payables"))
+
+
+def conform_tables(spark: SparkSession, root: str) -> DataFrame:
+    from steelyard.session import run_folder
+    from steelyard.sources import conform
+    return conform.conform_tables(spark, root, run_folder(spark, "conform_tables"))
+
+
+def ingest_workshop_extracts(spark: SparkSession, root: str) -> DataFrame:
+    from steelyard.session import run_folder
+    from steelyard.sources import conform
+    return conform.ingest_workshop_extracts(spark, root, run_folder(spark, "ingest_workshop_extracts"))
