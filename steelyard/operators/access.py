@@ -285,3 +285,38 @@ def visible_audit_trail(users: DataFrame, jobs: DataFrame, events: DataFrame) ->
             .filter(F.col("viewer_id").isNotNull())
             .join(ub, "viewer_id").filter(F.col("_vbid") == F.col("_bid")))
     return _union([x.select("viewer_id", "event_id") for x in (managed, acct, tech)]).distinct()
+
+
+# (user, job) pairs a user can manage, in SQL.
+MANAGEABLE_JOBS_SQL = """
+select distinct u.id user_id, j.id job_id from users u join jobs j on j.business_id = u.business_id
+where coalesce(u.is_active, true)
+  and (u.role = 'ops_manager' or (u.role = 'operations_manager' and j.created_by = u.id))
+"""
+
+# Jobs each user may read, in SQL.
+VISIBLE_JOBS_SQL = """
+select distinct u.id viewer_id, j.id job_id from users u join jobs j on j.business_id = u.business_id
+where u.role in ('ops_manager', 'accountant')
+   or (u.role = 'operations_manager' and j.created_by = u.id)
+   or (u.role = 'technician' and j.technician_id = u.id)
+"""
+
+# Active technicians each delegate may assign, in SQL.
+ASSIGNABLE_TECHNICIANS_SQL = """
+select distinct d.id viewer_id, t.id technician_id from users d join users t on t.business_id = d.business_id
+where d.role = 'operations_manager' and t.role = 'technician' and coalesce(t.is_active, true)
+"""
+
+# Department rows each user may read, in SQL.
+VISIBLE_DEPARTMENT_ROWS_SQL = """
+select distinct * from (
+  select u.id viewer_id, 'inventory_items' table_name, i.id row_id from users u
+    join inventory_items i on i.business_id = u.business_id where u.role in ('ops_manager', 'store_manager')
+  union all select u.id, 'suppliers', s.id from users u join suppliers s on s.business_id = u.business_id
+    where u.role in ('ops_manager', 'store_manager', 'accountant')
+  union all select u.id, 'customers', c.id from users u join customers c on c.business_id = u.business_id
+    where u.role in ('ops_manager', 'operations_manager', 'accountant')
+  union all select u.id, 'material_requests', r.id from users u join material_requests r on r.business_id = u.business_id
+    where u.role in ('ops_manager', 'store_manager') or r.technician_id = u.id)
+"""

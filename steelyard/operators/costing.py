@@ -303,3 +303,25 @@ def recost_jobs(cmds: DataFrame, users: DataFrame, jobs: DataFrame, costing: Dat
     return Batch(verdicts, {"jobs": jobs_out, "job_costing": costing_out,
                             "job_material_items": kept_lines.unionByName(new_lines),
                             "job_audit_log": audit})
+
+
+# Prices of every costed job, stated in SQL over the snapshot tables.
+JOB_PRICES_SQL = """
+with c as (
+  select * from (select *, row_number() over (partition by job_id
+      order by updated_at desc nulls last, id desc nulls last) rn
+    from (select distinct * from job_costing)) where rn = 1),
+l as (
+  select job_id, business_id, sum(round(quantity * unit_price, 2)) s
+  from (select distinct * from job_material_items) group by job_id, business_id),
+x as (
+  select c.job_id, c.business_id,
+         coalesce(cast(l.s as decimal(18,6)), greatest(coalesce(c.materials_cost, 0), 0)) m,
+         greatest(coalesce(c.labor_cost, 0), 0) lab, greatest(coalesce(c.overhead_cost, 0), 0) o,
+         greatest(coalesce(c.margin_percent, 0), 0) g
+  from c left join l on l.job_id = c.job_id and l.business_id = c.business_id)
+select job_id, business_id, cast(m as decimal(18,2)) materials, cast(m + lab + o as decimal(18,2)) total_cost,
+       cast(round(cast(m + lab + o as decimal(20,6)) * cast(100 + g as decimal(10,4)) * 0.01, 2)
+            as decimal(18,2)) selling_price
+from x
+"""

@@ -232,3 +232,97 @@ def merge_costing(costing: DataFrame) -> DataFrame:
         "created_at": "min", "updated_at": "overwrite"})
     return out.select("job_id", "id", "business_id", "materials_cost", "labor_cost",
                       "overhead_cost", "margin_percent", "created_at", "updated_at")
+
+
+# Broken checks and value domains, one row per (table, row, rule), in SQL.
+CONSTRAINT_VIOLATIONS_SQL = """
+select distinct * from (
+  select 'jobs' table_name, id row_id, 'status_domain' rule from jobs
+    where status not in ('quoted','approved','in_production','qc','rework','completed','delivered','cancelled')
+  union all select 'jobs', id, 'stage_domain' from jobs
+    where current_stage not in ('cutting','welding','finishing','qc','done')
+  union all select 'users', id, 'role_domain' from users
+    where role not in ('ops_manager','operations_manager','store_manager','accountant','technician')
+  union all select 'job_material_items', id, 'description_blank' from job_material_items
+    where trim(description, ' ') = ''
+  union all select 'job_material_items', id, 'quantity_not_positive' from job_material_items where quantity <= 0
+  union all select 'job_material_items', id, 'unit_price_negative' from job_material_items where unit_price < 0
+  union all select 'technician_quotes', id, 'proposed_negative' from technician_quotes where proposed_amount < 0
+  union all select 'technician_quotes', id, 'agreed_negative' from technician_quotes where agreed_amount < 0
+  union all select 'technician_quotes', id, 'status_domain' from technician_quotes
+    where status not in ('submitted','agreed')
+  union all select 'technician_payments', id, 'amount_negative' from technician_payments where amount < 0
+  union all select 'technician_payments', id, 'status_domain' from technician_payments
+    where status not in ('pending','paid')
+  union all select 'material_requests', id, 'qty_not_positive' from material_requests where qty <= 0
+  union all select 'material_requests', id, 'status_domain' from material_requests
+    where status not in ('pending','approved','rejected'))
+"""
+
+# Staff ID clashes within a tenant, compared lower-cased and untrimmed.
+DUPLICATE_STAFF_IDS_SQL = """
+with u as (select distinct id user_id, business_id, lower(id_number) id_key from users
+           where id_number is not null and trim(id_number, ' ') <> ''),
+k as (select business_id, id_key, count(distinct user_id) n_users from u group by 1, 2 having count(distinct user_id) > 1)
+select u.user_id, u.business_id, u.id_key, k.n_users from u join k using (business_id, id_key)
+"""
+
+# Orphaned foreign keys, one row per (table, row, column).
+ORPHAN_REFERENCES_SQL = """
+select distinct * from (
+  select 'jobs' table_name, id row_id, 'customer_id' column_name, customer_id missing_value from jobs
+    where customer_id is not null and customer_id not in (select id from customers)
+  union all select 'jobs', id, 'technician_id', technician_id from jobs
+    where technician_id is not null and technician_id not in (select id from users)
+  union all select 'jobs', id, 'created_by', created_by from jobs
+    where created_by is not null and created_by not in (select id from users)
+  union all select 'jobs', id, 'quote_approved_by', quote_approved_by from jobs
+    where quote_approved_by is not null and quote_approved_by not in (select id from users)
+  union all select 'jobs', id, 'production_started_by', production_started_by from jobs
+    where production_started_by is not null and production_started_by not in (select id from users)
+  union all select 'job_costing', id, 'job_id', job_id from job_costing where job_id not in (select id from jobs)
+  union all select 'job_material_items', id, 'job_id', job_id from job_material_items
+    where job_id not in (select id from jobs)
+  union all select 'technician_quotes', id, 'job_id', job_id from technician_quotes where job_id not in (select id from jobs)
+  union all select 'invoices', id, 'job_id', job_id from invoices where job_id not in (select id from jobs)
+  union all select 'technician_payments', id, 'job_id', job_id from technician_payments
+    where job_id not in (select id from jobs)
+  union all select 'material_requests', id, 'job_id', job_id from material_requests where job_id not in (select id from jobs)
+  union all select 'technician_quotes', id, 'technician_id', technician_id from technician_quotes
+    where technician_id not in (select id from users)
+  union all select 'technician_payments', id, 'technician_id', technician_id from technician_payments
+    where technician_id not in (select id from users)
+  union all select 'material_requests', id, 'technician_id', technician_id from material_requests
+    where technician_id not in (select id from users)
+  union all select 'technician_payments', id, 'paid_by', paid_by from technician_payments
+    where paid_by is not null and paid_by not in (select id from users)
+  union all select 'material_requests', id, 'reviewed_by', reviewed_by from material_requests
+    where reviewed_by is not null and reviewed_by not in (select id from users)
+  union all select 'suppliers', id, 'created_by', created_by from suppliers
+    where created_by is not null and created_by not in (select id from users)
+  union all select 'material_requests', id, 'inventory_item_id', inventory_item_id from material_requests
+    where inventory_item_id not in (select id from inventory_items))
+"""
+
+# Suppliers missing contact details, with the missing fields in order.
+SUPPLIER_COMPLETENESS_SQL = """
+select distinct id, business_id, missing from (
+  select id, business_id, list_filter([
+    case when name is null or trim(name, ' ') = '' then 'name' end,
+    case when contact_person is null or trim(contact_person, ' ') = '' then 'contact_person' end,
+    case when email is null or trim(email, ' ') = '' then 'email' end,
+    case when phone is null or trim(phone, ' ') = '' then 'phone' end,
+    case when address is null or trim(address, ' ') = '' then 'address' end,
+    case when tax_number is null or trim(tax_number, ' ') = '' then 'tax_number' end], lambda x: x is not null) missing
+  from suppliers) where len(missing) > 0
+"""
+
+# Costing changes merged per job: last change wins, earliest created_at kept.
+MERGED_COSTING_SQL = """
+with d as (select distinct * from job_costing),
+l as (select * from (select *, row_number() over (partition by job_id
+        order by updated_at desc nulls last, id desc nulls last) rn from d) where rn = 1)
+select l.job_id, l.id, l.business_id, l.materials_cost, l.labor_cost, l.overhead_cost, l.margin_percent,
+       (select min(created_at) from d where d.job_id = l.job_id) created_at, l.updated_at
+from l
+"""
