@@ -9,6 +9,7 @@ repeated; a crashed run leaves no marker and is simply run again.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,16 @@ class RunInputs:
     def __init__(self, spark: SparkSession, root: str, out: str):
         self.spark, self.out = spark, out.rstrip("/")
         self.base = Tables(spark, root, checkpoint_commands=True)
-        self.since = read_marker(spark, self.out)
+        marker = read_marker(spark, self.out)
+        self.marker = marker
+        self.previous = marker is not None
+        self.since = marker.get("applied_seq") if marker else None
+        self.gen = f"{self.out}/gen-{uuid.uuid4().hex}"
 
     def table(self, name: str) -> DataFrame:
-        if self.since is not None:
-            try:
-                return self.spark.read.parquet(f"{self.out}/snapshot/{name}")
-            except Exception:
-                pass
+        """The newest snapshot of a table: from the last run's generation folder, else the extract."""
+        if self.previous and name in self.marker.get("sources", {}):
+            return self.spark.read.parquet(f"{self.marker['sources'][name]}/{name}")
         return self.base.table(name)
 
     def commands(self, *names: str) -> DataFrame:
@@ -44,7 +47,7 @@ class RunInputs:
 def _finish(inputs: RunInputs, tables: dict[str, DataFrame], verdicts: DataFrame | None,
             extra: dict[str, DataFrame] | None = None) -> None:
     """Write new snapshots, verdicts and the marker (last, so a crash leaves none)."""
-    gen = f"{inputs.out}/gen-{inputs.since if inputs.since is not None else 0}"
+    gen = inputs.gen
     for name, df in tables.items():
         write_table(df, f"{gen}/{name}")
     for name, df in (extra or {}).items():
@@ -54,10 +57,8 @@ def _finish(inputs: RunInputs, tables: dict[str, DataFrame], verdicts: DataFrame
         write_table(verdicts, f"{gen}/verdicts")
         top = inputs.spark.read.parquet(f"{gen}/verdicts").agg(F.max("seq")).first()[0]
         applied = top if top is not None else inputs.since
-    # Publish: the snapshot folder is replaced by the new generation's tables.
-    for name in tables:
-        inputs.spark.read.parquet(f"{gen}/{name}").write.mode("overwrite").parquet(f"{inputs.out}/snapshot/{name}")
-    write_marker(inputs.spark, inputs.out, applied)
+    # Publish by writing a new marker that points at this generation (older ones stay).
+    write_marker(inputs.spark, inputs.out, applied, gen, list(tables), inputs.marker)
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
@@ -94,7 +95,7 @@ def costing_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
     audit = reduce(lambda a, b: a.unionByName(b), [flat["job_audit_log"], item["job_audit_log"], rec["job_audit_log"]])
     _finish(inp, {"jobs": rec["jobs"], "job_costing": rec["job_costing"],
                   "job_material_items": rec["job_material_items"]}, verdicts, {"job_audit_log": audit})
-    return spark.read.parquet(f"{inp.out}/gen-{inp.since or 0}/verdicts").select(
+    return spark.read.parquet(f"{inp.gen}/verdicts").select(
         "cmd_id", "job_id", "accepted", "selling_price")
 
 
@@ -107,8 +108,8 @@ def workflow_run(spark: SparkSession, root: str, out: str | None = None) -> Data
     cmds = inp.commands(*workflow.WORKFLOW_COMMANDS)
     prior_s = prior_n = None
     if inp.since is not None:
-        prior_s = spark.read.parquet(f"{inp.out}/snapshot/job_stage_approval_requests")
-        prior_n = spark.read.parquet(f"{inp.out}/snapshot/ncr_approval_requests")
+        prior_s = inp.table("job_stage_approval_requests")
+        prior_n = inp.table("ncr_approval_requests")
     v = workflow.job_state_from_log(cmds, users, jobs, prior_s, prior_n)
     v = v.checkpoint(eager=True)
     b = workflow.workflow_outputs(v, cmds, users, jobs)
@@ -122,8 +123,8 @@ def workflow_run(spark: SparkSession, root: str, out: str | None = None) -> Data
     _finish(inp, tables, v, {"stage_checklists": b["stage_checklists"], "ncrs": b["ncrs"],
                              "job_audit_log": b["job_audit_log"],
                              "job_progress": jobs_out.select(F.col("id").alias("job_id"), "n_accepted")})
-    gen = f"{inp.out}/gen-{inp.since or 0}"
-    return (spark.read.parquet(f"{inp.out}/snapshot/jobs").select(F.col("id").alias("job_id"), "status",
+    gen = f"{inp.gen}"
+    return (spark.read.parquet(f"{inp.gen}/jobs").select(F.col("id").alias("job_id"), "status",
                                                                    "current_stage", "completed_at")
             .join(spark.read.parquet(f"{gen}/job_progress"), "job_id", "left")
             .withColumn("n_accepted", F.coalesce("n_accepted", F.lit(0))))
@@ -149,7 +150,7 @@ def billing_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
     verdicts = b.verdicts.select("cmd_id", "seq", "command", "job_id", "accepted", "reason", "ref_id")
     tables = billing.billing_tables(state, verdicts, jobs, quotes, invoices, pays)
     _finish(inp, tables, verdicts)
-    return spark.read.parquet(f"{inp.out}/snapshot/technician_payments").select(
+    return spark.read.parquet(f"{inp.gen}/technician_payments").select(
         "job_id", "technician_id", "amount", "status", "paid_by")
 
 
@@ -216,8 +217,8 @@ def purchasing_stock_run(spark: SparkSession, root: str, out: str | None = None)
             verdicts.unionByName(receipts_v).unionByName(orders_v),
             {"purchase_orders": orders_out, "purchase_order_items": po["purchase_order_items"],
              "inventory_moves": moves})
-    return (spark.read.parquet(f"{inp.out}/snapshot/inventory_items").select(F.col("id").alias("item_id"), "qty_on_hand")
-            .join(spark.read.parquet(f"{inp.out}/gen-{inp.since or 0}/inventory_moves").groupBy("item_id")
+    return (spark.read.parquet(f"{inp.gen}/inventory_items").select(F.col("id").alias("item_id"), "qty_on_hand")
+            .join(spark.read.parquet(f"{inp.gen}/inventory_moves").groupBy("item_id")
                   .agg(F.count("*").alias("n_moves")), "item_id", "left")
             .withColumn("n_moves", F.coalesce("n_moves", F.lit(0))))
 
@@ -247,8 +248,8 @@ def staff_roster_run(spark: SparkSession, root: str, out: str | None = None) ->
     verdicts = reduce(lambda a, b: a.unionByName(b), [
         x.verdicts.select("cmd_id", "seq", "command", "reason", "accepted") for x in (reg, mem, upd, rem, ph)])
     _finish(inp, {"users": users_out, "jobs": rem["jobs"]}, verdicts, {"businesses": reg["businesses"]})
-    u = spark.read.parquet(f"{inp.out}/snapshot/users")
-    j = spark.read.parquet(f"{inp.out}/snapshot/jobs")
+    u = spark.read.parquet(f"{inp.gen}/users")
+    j = spark.read.parquet(f"{inp.gen}/jobs")
     n = j.filter(F.col("technician_id").isNotNull()).groupBy(F.col("technician_id").alias("id")).agg(
         F.count("*").alias("n_jobs"))
     return (u.join(n, "id", "left").select("id", "business_id", "role", "is_active", "id_number",
@@ -274,7 +275,7 @@ def repair_backfill_run(spark: SparkSession, root: str, out: str | None = None)
                                         F.col("amount").cast("decimal(18,6)").alias("new_amount"))])
     tables = {"jobs": jobs2, "invoices": inv2,
               "technician_payments": synced.drop("is_new", "changed").select(*payables.PAYMENT_COLUMNS)}
-    gen = f"{inp.out}/gen-{inp.since or 0}"
+    gen = f"{inp.gen}"
     _finish(inp, tables, None, {"changes": changes})
     return spark.read.parquet(f"{gen}/changes")
 
@@ -287,11 +288,7 @@ def integrity_report_run(spark: SparkSession, root: str, out: str | None = None)
     checks = {
         "constraint_violations": quality.constraint_violations(snaps).select("table_name", "row_id",
                                                                              F.col("rule").alias("detail")),
-        "duplicate_keys": quality.duplicate_keys(snaps).join(
-            reduce(lambda a, b: a.unionByName(b), [df.select(F.lit(n).alias("table_name"), F.col("id").alias("row_id"),
-                                                             F.col("id").alias("_k"))
-                                                   for n, df in snaps.items()]),
-            ["table_name"]).filter("key_value = _k").select("table_name", "row_id", F.col("key_name").alias("detail")),
+        "duplicate_keys": _rows_with_clashing_keys(snaps),
         "duplicate_staff_ids": quality.duplicate_staff_ids(snaps["users"]).select(
             F.lit("users").alias("table_name"), F.col("user_id").alias("row_id"), F.col("id_key").alias("detail")),
         "orphan_references": quality.orphan_references(snaps).select("table_name", "row_id",
@@ -311,6 +308,19 @@ def integrity_report_run(spark: SparkSession, root: str, out: str | None = None)
     return rep.groupBy("table_name", "row_id").agg(F.count_distinct("check").cast("int").alias("n_rules"))
 
 
+def _rows_with_clashing_keys(snaps: dict[str, DataFrame]) -> DataFrame:
+    """Rows holding a clashing key value, per table and key column."""
+    clashes = quality.duplicate_keys(snaps)
+    out = []
+    for name, keys in quality.UNIQUE_KEYS.items():
+        for key in keys:
+            c = clashes.filter((F.col("table_name") == name) & (F.col("key_name") == key)).select("key_value")
+            out.append(snaps[name].select(F.col("id").alias("row_id"), F.col(key).cast("string").alias("key_value"))
+                       .join(c, "key_value", "left_semi")
+                       .select(F.lit(name).alias("table_name"), "row_id", F.lit(key).alias("detail")))
+    return reduce(lambda a, b: a.unionByName(b), out)
+
+
 def notification_feed_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every user's feed in one job, written partitioned by tenant."""
     from steelyard.plans.batch import pending_approval_requests

@@ -15,16 +15,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_marker(spark: SparkSession, folder: str, applied_seq: int | None) -> None:
-    """Record the last applied seq of a run, as one small JSON file."""
-    spark.createDataFrame([(json.dumps({"applied_seq": applied_seq}),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(f"{folder}/_applied")
+def read_marker(spark: SparkSession, folder: str) -> dict | None:
+    """The newest marker of a finished run in ``folder``, or None.
 
-
-def read_marker(spark: SparkSession, folder: str) -> int | None:
-    """The last seq a previous run in ``folder`` applied, or None."""
+    A marker is {"n", "applied_seq", "gen", "tables"}: its number, the last
+    applied seq, and the generation folder holding the run's snapshots.
+    """
     try:
-        rows = spark.read.text(f"{folder}/_applied").collect()
+        rows = spark.read.option("recursiveFileLookup", True).text(f"{folder}/_applied").collect()
     except Exception:
         return None
-    return json.loads(rows[0]["value"]).get("applied_seq") if rows else None
+    markers = [json.loads(r["value"]) for r in rows]
+    return max(markers, key=lambda m: m["n"]) if markers else None
+
+
+def write_marker(spark: SparkSession, folder: str, applied_seq: int | None, gen: str,
+                 written: list[str], previous: dict | None) -> None:
+    """Record a finished run as a new marker; earlier markers are left in place.
+
+    Tables this run wrote are read from ``gen`` next time; the others keep the
+    generation that last wrote them.
+    """
+    n = (previous["n"] + 1) if previous else 1
+    sources = dict(previous.get("sources", {})) if previous else {}
+    sources.update({t: gen for t in written})
+    value = json.dumps({"n": n, "applied_seq": applied_seq, "gen": gen, "sources": sources})
+    spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("errorifexists") \
+        .text(f"{folder}/_applied/m-{n:08d}")
