@@ -212,7 +212,18 @@ def purchasing_stock_run(spark: SparkSession, root: str, out: str | None = None)
     orders_out = (orders.join(received.withColumnRenamed("purchase_order_id", "order_id"), "order_id", "left")
                   .withColumn("status", F.when(F.col("r").isNotNull(), F.lit("received")).otherwise(F.col("status")))
                   .withColumn("received_by", F.col("r.actor_id")).withColumn("received_at", F.col("r.ts")).drop("r"))
-    moves = moved.select(F.col("cmd_id").alias("id"), "item_id", "direction", F.col("moved").alias("qty"), "kind", "seq")
+    move_notes = (inp.commands("move_inventory").select(
+        "cmd_id", F.expr("nullif(trim(BOTH ' ' FROM get_json_object(args, '$.notes')), '')").alias("_mnote")))
+    receipt_notes = (po["purchase_order_items"].join(ok_rec, "purchase_order_id")
+                     .join(orders.select(F.col("order_id").alias("purchase_order_id"), "order_number"), "purchase_order_id")
+                     .select(F.concat_ws(":", "_rcmd", "id").alias("cmd_id"),
+                             F.concat(F.lit("Purchase order "), F.col("order_number")).alias("_rnote")))
+    notes = (F.when(F.col("kind") == "review",
+                    F.concat(F.lit("Approved technician request "), F.substring("request_id", 1, 8)))
+             .when(F.col("kind") == "receipt_line", F.col("_rnote")).otherwise(F.col("_mnote")))
+    moves = (moved.join(move_notes, "cmd_id", "left").join(receipt_notes, "cmd_id", "left")
+             .select(F.col("cmd_id").alias("id"), "item_id", "direction", F.col("moved").alias("qty"),
+                     notes.alias("notes"), "kind", "seq"))
     _finish(inp, {"inventory_items": items_out, "material_requests": req_out},
             verdicts.unionByName(receipts_v).unionByName(orders_v),
             {"purchase_orders": orders_out, "purchase_order_items": po["purchase_order_items"],
