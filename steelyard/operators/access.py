@@ -320,3 +320,57 @@ select distinct * from (
   union all select u.id, 'material_requests', r.id from users u join material_requests r on r.business_id = u.business_id
     where u.role in ('ops_manager', 'store_manager') or r.technician_id = u.id)
 """
+
+# Tenant, role and flags of every caller in the log, in SQL.
+RESOLVED_ACTORS_SQL = """
+select a.actor_id, u.id is not null known, u.business_id, u.role,
+       coalesce(u.role = 'ops_manager', false) is_owner, coalesce(u.role = 'ops_manager', false) is_manager,
+       coalesce(u.role in ('store_manager', 'ops_manager'), false) is_store, u.is_active
+from (select distinct actor_id from workshop_commands where actor_id is not null) a
+left join users u on u.id = a.actor_id
+"""
+
+# Profile-photo objects each user may read, and whether they may write them, in SQL.
+PROFILE_MEDIA_SCOPE_SQL = """
+with o as (select distinct profile_photo_path object_name from users where profile_photo_path is not null)
+select distinct u.id viewer_id, o.object_name, coalesce(split_part(o.object_name, '/', 2) = u.id, false) can_write
+from o join users u on split_part(o.object_name, '/', 1) = u.business_id
+"""
+
+# Costing rows, material lines and invoices each user may read, in SQL.
+VISIBLE_JOB_RECORDS_SQL = """
+with m as (
+  select distinct u.id user_id, j.id job_id from users u join jobs j on j.business_id = u.business_id
+  where coalesce(u.is_active, true)
+    and (u.role = 'ops_manager' or (u.role = 'operations_manager' and j.created_by = u.id))),
+rows_ as (
+  select 'job_costing' table_name, id row_id, business_id, job_id from job_costing
+  union all select 'job_material_items', id, business_id, job_id from job_material_items
+  union all select 'invoices', id, business_id, job_id from invoices)
+select distinct * from (
+  select m.user_id viewer_id, r.table_name, r.row_id from rows_ r join m on m.job_id = r.job_id
+    join users u on u.id = m.user_id where u.business_id = r.business_id
+  union all select u.id, r.table_name, r.row_id from rows_ r join users u on u.business_id = r.business_id
+    where (r.table_name = 'job_material_items' and u.role = 'accountant')
+       or (r.table_name = 'invoices' and u.role in ('ops_manager', 'accountant')))
+"""
+
+# Labour quotes and technician payments each user may read, in SQL.
+VISIBLE_LABOUR_RECORDS_SQL = """
+with m as (
+  select distinct u.id user_id, u.role, j.id job_id from users u join jobs j on j.business_id = u.business_id
+  where coalesce(u.is_active, true)
+    and (u.role = 'ops_manager' or (u.role = 'operations_manager' and j.created_by = u.id))),
+rows_ as (
+  select 'technician_quotes' table_name, id row_id, business_id, job_id, technician_id from technician_quotes
+  union all select 'technician_payments', id, business_id, job_id, technician_id from technician_payments)
+select distinct * from (
+  select u.id viewer_id, r.table_name, r.row_id from rows_ r join users u on u.business_id = r.business_id
+  where r.technician_id = u.id
+     or (r.table_name = 'technician_quotes' and u.role = 'accountant')
+     or (r.table_name = 'technician_payments' and u.role in ('ops_manager', 'accountant'))
+  union all select m.user_id, r.table_name, r.row_id from rows_ r join m on m.job_id = r.job_id
+    join users u on u.id = m.user_id
+  where u.business_id = r.business_id
+    and (r.table_name = 'technician_quotes' or m.role = 'operations_manager'))
+"""

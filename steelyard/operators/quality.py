@@ -326,3 +326,48 @@ select l.job_id, l.id, l.business_id, l.materials_cost, l.labor_cost, l.overhead
        (select min(created_at) from d where d.job_id = l.job_id) created_at, l.updated_at
 from l
 """
+
+# Material lines accepted when their job is in the line's tenant, in SQL.
+VALIDATED_MATERIAL_LINES_SQL = """
+select l.id, l.job_id, l.business_id,
+       case when j.id is not null then trim(l.description, ' ') else l.description end description,
+       j.id is not null accepted
+from (select distinct * from job_material_items) l
+left join (select distinct id, business_id from jobs) j on j.id = l.job_id and j.business_id = l.business_id
+"""
+
+# References that cross tenants or lead nowhere, in SQL.
+TENANT_REFERENCE_AUDIT_SQL = """
+select distinct * from (
+  select 'jobs' table_name, j.id row_id, 'customer_tenant' rule
+  from jobs j left join (select distinct id, business_id from customers) c on c.id = j.customer_id
+  where c.business_id is distinct from j.business_id
+  union all select 'jobs', j.id, 'technician' from jobs j
+  where j.technician_id is not null and not exists (
+    select 1 from users u where u.id = j.technician_id and u.business_id = j.business_id and u.role = 'technician')
+  union all select 'job_costing', k.id, 'job_tenant' from job_costing k
+    left join (select distinct id, business_id from jobs) j on j.id = k.job_id
+  where j.id is null or j.business_id is distinct from k.business_id
+  union all select 'invoices', i.id, 'job_tenant' from invoices i
+    left join (select distinct id, business_id from jobs) j on j.id = i.job_id
+  where j.id is null or j.business_id is distinct from i.business_id)
+"""
+
+# Key values shared by two or more distinct rows, per table and key column, in SQL.
+DUPLICATE_KEYS_SQL = " union all ".join(
+    f"select '{t}' table_name, '{k}' key_name, cast({k} as varchar) key_value, count(*) n_rows "
+    f"from (select distinct * from {t}) where {k} is not null group by {k} having count(*) > 1"
+    for t, keys in UNIQUE_KEYS.items() for k in keys)
+
+# Rows deleted with the cancelled jobs, children included, in SQL.
+CANCELLED_JOBS_CASCADE_SQL = """
+with d as (select distinct id from jobs where status = 'cancelled')
+select distinct * from (
+  select 'jobs' table_name, id row_id from jobs where id in (select id from d)
+  union all select 'job_costing', id from job_costing where job_id in (select id from d)
+  union all select 'job_material_items', id from job_material_items where job_id in (select id from d)
+  union all select 'technician_quotes', id from technician_quotes where job_id in (select id from d)
+  union all select 'invoices', id from invoices where job_id in (select id from d)
+  union all select 'technician_payments', id from technician_payments where job_id in (select id from d)
+  union all select 'material_requests', id from material_requests where job_id in (select id from d))
+"""
