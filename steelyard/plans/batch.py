@@ -469,3 +469,15 @@ def ingest_workshop_extracts(spark: SparkSession, root: str) -> DataFrame:
     from steelyard.session import run_folder
     from steelyard.sources import conform
     return conform.ingest_workshop_extracts(spark, root, run_folder(spark, "ingest_workshop_extracts"))
+
+
+def overdue_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Overdue open jobs as of the date of the log's latest call (one scalar read back from an aggregate)."""
+    t = Tables(spark, root)
+    as_of = reports.log_date(t.workshop_commands).first()["as_of"]
+    return reports.overdue_jobs(t.jobs, F.lit(as_of))
+
+
+def technician_workload(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.technician_workload(t.users, t.jobs, t.material_requests, t.technician_payments)
