@@ -60,6 +60,7 @@ def test_notification_detail_text(spark):
 def test_member_onboarding_and_edits(spark):
     users = table(spark, "users", STAFF + [{"id": "t9", "business_id": "b1", "role": "technician", "id_number": "XY1"}])
     jobs = table(spark, "jobs", [{"id": "j1", "business_id": "b1", "technician_id": "t1"}])
+    # Made up for the test: a new member's profile.
     prof = {"email": "A@B.example", "full_name": " Al ", "phone": "1", "location": "Bay", "id_number": " xy2 "}
     cmds = commands(spark, [
         {"cmd_id": "m1", "actor_id": "own", "command": "create_team_member", "args": {**prof, "role": "welder"}},
