@@ -24,9 +24,12 @@ FEATURES = ("product_type", "finish", "technician_id", "size_band")
 
 def job_features(jobs: DataFrame, lines: DataFrame) -> DataFrame:
     n_lines = lines.dropDuplicates(["id"]).groupBy("job_id").agg(F.count("*").alias("_n"))
+    # A missing value is a category of its own ("no technician"), not an unseen one.
+    none = F.lit("(none)")
     j = jobs.select(F.col("id").alias("job_id"), "business_id", "status",
-                    F.lower(trim_spaces(F.col("product_type"))).alias("product_type"),
-                    F.lower(trim_spaces(F.col("finish"))).alias("finish"), "technician_id")
+                    F.coalesce(F.lower(trim_spaces(F.col("product_type"))), none).alias("product_type"),
+                    F.coalesce(F.lower(trim_spaces(F.col("finish"))), none).alias("finish"),
+                    F.coalesce(F.col("technician_id"), none).alias("technician_id"))
     j = j.join(n_lines, "job_id", "left")
     band = (F.when(F.col("_n").isNull(), F.lit("none")).when(F.col("_n") <= 2, F.lit("small"))
             .when(F.col("_n") <= 5, F.lit("medium")).otherwise(F.lit("large")))
