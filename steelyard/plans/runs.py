@@ -249,10 +249,11 @@ def staff_roster_run(spark: SparkSession, root: str, out: str | None = None) ->
                                     "is_active", "location", "id_number",
                                     F.lit(None).cast("string").alias("profile_photo_path"), "created_at")
     users2 = users1.unionByName(members).checkpoint(eager=True)
-    upd = staff.update_members(inp.commands("update_team_member"), users2, jobs)
+    born = owner_seq.unionByName(mem["members"].select(F.col("user_id").alias("id"), "seq"))
+    upd = staff.update_members(inp.commands("update_team_member"), users2, jobs, born)
     users3, jobs3 = upd["users"].checkpoint(eager=True), upd["jobs"].checkpoint(eager=True)
-    rem = staff.deactivate_members(inp.commands("remove_team_member"), users3, jobs3)
-    ph = staff.set_profile_photos(inp.commands("set_my_profile_photo"), rem["users"])
+    rem = staff.deactivate_members(inp.commands("remove_team_member"), users3, jobs3, born)
+    ph = staff.set_profile_photos(inp.commands("set_my_profile_photo"), rem["users"], born)
     users_out = (rem["users"].join(ph["photos"].select(F.col("user_id").alias("id"), F.col("profile_photo_path").alias("_p")),
                                    "id", "left")
                  .withColumn("profile_photo_path", F.coalesce("_p", "profile_photo_path")).drop("_p"))
