@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OWNER, DELEGATE, STORE, ACCOUNTANT, TECHNICIAN = (
@@ -374,3 +374,91 @@ select distinct * from (
   where u.business_id = r.business_id
     and (r.table_name = 'technician_quotes' or m.role = 'operations_manager'))
 """
+
+
+def _row_facts(name: str, df: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per distinct row: tenant, its job's tenant and creator, and the technician named on it."""
+    none = F.lit(None).cast("string")
+    if name == "jobs":
+        return df.select(F.col("id").alias("row_id"), F.col("business_id").alias("_t"),
+                         F.col("business_id").alias("_jb"), F.col("created_by").alias("_cr"),
+                         F.col("technician_id").alias("_jt"), none.alias("_rt")).distinct()
+    rt = F.col("technician_id") if "technician_id" in df.columns else none
+    base = df.select(F.col("id").alias("row_id"), F.col("business_id").alias("_t"),
+                     (F.col("job_id") if "job_id" in df.columns else none).alias("job_id"), rt.alias("_rt")).distinct()
+    j = jobs.select(F.col("id").alias("job_id"), F.col("business_id").alias("_jb"), F.col("created_by").alias("_cr"))
+    return base.join(j, "job_id", "left").select("row_id", "_t", "_jb", "_cr", none.alias("_jt"), "_rt")
+
+
+ROLES = (OWNER, DELEGATE, STORE, ACCOUNTANT, TECHNICIAN)
+
+
+def _tenant_wide(name: str, role: str, is_active: bool) -> Column:
+    """Rows of the viewer's tenant a role class may read regardless of who the viewer is."""
+    managed_tenant = F.lit(is_active) & (F.col("_jb") == F.col("_t"))
+    table = {
+        "jobs": {OWNER: F.lit(True), ACCOUNTANT: F.lit(True)},
+        "job_costing": {OWNER: managed_tenant},
+        "job_material_items": {OWNER: managed_tenant, ACCOUNTANT: F.lit(True)},
+        "invoices": {OWNER: F.lit(True), ACCOUNTANT: F.lit(True)},
+        "technician_quotes": {OWNER: managed_tenant, ACCOUNTANT: F.lit(True)},
+        "technician_payments": {OWNER: F.lit(True), ACCOUNTANT: F.lit(True)},
+        "inventory_items": {OWNER: F.lit(True), STORE: F.lit(True)},
+        "suppliers": {OWNER: F.lit(True), STORE: F.lit(True), ACCOUNTANT: F.lit(True)},
+        "customers": {OWNER: F.lit(True), DELEGATE: F.lit(True), ACCOUNTANT: F.lit(True)},
+        "material_requests": {OWNER: F.lit(True), STORE: F.lit(True)},
+    }
+    return F.coalesce(table[name].get(role, F.lit(False)), F.lit(False))
+
+
+def _named(name: str) -> Column:
+    """Rows readable because they name the viewer (``_v``, with ``_role`` and ``_active``)."""
+    v = F.col("_v")
+    creator = (F.col("_role") == DELEGATE) & F.col("_active") & (F.col("_jb") == F.col("_t")) & (F.col("_cr") == v)
+    rules = {
+        "jobs": ((F.col("_role") == DELEGATE) & (F.col("_cr") == v)) | ((F.col("_role") == TECHNICIAN) & (F.col("_jt") == v)),
+        "job_costing": creator, "job_material_items": creator, "invoices": creator,
+        "technician_quotes": (F.col("_rt") == v) | creator,
+        "technician_payments": (F.col("_rt") == v) | creator,
+        "material_requests": F.col("_rt") == v,
+    }
+    return F.coalesce(rules.get(name, F.lit(False)), F.lit(False))
+
+
+def visible_row_counts(users: DataFrame, jobs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """(viewer_id, table_name, rows_visible) without materialising (viewer, row) pairs.
+
+    Every user has one role, so a viewer's count is the rows their role class
+    reads tenant-wide plus the rows that grant them access by naming them
+    (as creator or technician) and are not already tenant-wide for that class.
+    Both parts are aggregations over rows: per (tenant, class) and per named user.
+    """
+    classes = [(r, a) for r in ROLES for a in (True, False)]
+    viewers = users.select(F.col("id").alias("viewer_id"), F.col("business_id").alias("_t"),
+                           F.col("role").alias("_role"), active().alias("_active"))
+    wide, named = [], []
+    for name, df in tables.items():
+        # Row ids are unique per table (exact copies aside), so one fact row per id and plain counts.
+        facts = _row_facts(name, df, jobs).dropDuplicates(["row_id"])
+        aggs = [F.count(F.when(_tenant_wide(name, r, a), F.lit(1))).alias(f"{r}|{a}") for r, a in classes]
+        per_tenant = facts.groupBy("_t").agg(*aggs)
+        stack = ", ".join(f"'{r}', {str(a).lower()}, `{r}|{a}`" for r, a in classes)
+        wide.append(per_tenant.selectExpr("_t", f"stack({len(classes)}, {stack}) as (_role, _active, n)")
+                    .withColumn("table_name", F.lit(name)))
+        people = [c for c in ("_cr", "_jt", "_rt")]
+        pairs = reduce(lambda a, b: a.unionByName(b),
+                       [facts.filter(F.col(c).isNotNull()).withColumn("_v", F.col(c)) for c in people]).distinct()
+        p = pairs.join(viewers.withColumnRenamed("viewer_id", "_v").withColumnRenamed("_t", "_vt"), "_v")
+        p = p.filter((F.col("_vt") == F.col("_t")) & _named(name))
+        cls_wide = reduce(lambda a, b: a.when((F.col("_role") == b[0]) & (F.col("_active") == b[1]),
+                                              _tenant_wide(name, *b)),
+                          classes[1:], F.when((F.col("_role") == classes[0][0]) & (F.col("_active") == classes[0][1]),
+                                              _tenant_wide(name, *classes[0])))
+        p = p.filter(~F.coalesce(cls_wide, F.lit(False)))
+        named.append(p.groupBy(F.col("_v").alias("viewer_id")).agg(F.count(F.lit(1)).alias("n"))
+                     .withColumn("table_name", F.lit(name)))
+    w = (viewers.join(reduce(lambda a, b: a.unionByName(b), wide), ["_t", "_role", "_active"])
+         .select("viewer_id", "table_name", "n"))
+    both = w.unionByName(reduce(lambda a, b: a.unionByName(b), named))
+    return (both.groupBy("viewer_id", "table_name").agg(F.sum("n").alias("rows_visible"))
+            .filter(F.col("rows_visible") > 0))

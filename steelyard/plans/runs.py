@@ -349,13 +349,10 @@ def role_extract_run(spark: SparkSession, root: str, out: str | None = None) ->
     """How many rows of each table every user may read, written per role and table."""
     out = _out(spark, "role_extract_run", out)
     t = Tables(spark, root)
-    vj = access.visible_jobs(t.users, t.jobs).select("viewer_id", F.lit("jobs").alias("table_name"),
-                                                     F.col("job_id").alias("row_id"))
-    parts = [vj, access.visible_job_records(t.users, t.jobs, t.job_costing, t.job_material_items, t.invoices),
-             access.visible_labour_records(t.users, t.jobs, t.technician_quotes, t.technician_payments),
-             access.visible_department_rows(t.users, t.inventory_items, t.suppliers, t.customers, t.material_requests)]
-    grants = reduce(lambda a, b: a.unionByName(b), parts)
-    counts = grants.groupBy("viewer_id", "table_name").agg(F.count_distinct("row_id").alias("rows_visible"))
+    names = ("jobs", "job_costing", "job_material_items", "invoices", "technician_quotes", "technician_payments",
+             "inventory_items", "suppliers", "customers", "material_requests")
+    # Counted by aggregation per tenant and per named user; no (viewer, row) pairs are built.
+    counts = access.visible_row_counts(t.users, t.jobs, {n: t.table(n) for n in names})
     roles = t.users.select(F.col("id").alias("viewer_id"), "role")
     write_table(counts.join(roles, "viewer_id", "left"), f"{out}/extract", ["role", "table_name"])
     return spark.read.parquet(f"{out}/extract").select("viewer_id", "table_name", "rows_visible")
