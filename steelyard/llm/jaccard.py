@@ -162,3 +162,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups among all documents of ``root``."""
     return similar_documents(documents(spark, root))
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Documents without their near-duplicates: the smallest doc_id of every group stays.
+
+    Rows that repeat both id and text become one; rows with a null doc_id stay.
+    """
+    groups = similar_documents(docs, words, percent).filter("doc_id = component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
+    groups = written(groups, "kept_documents")
+    kept = docs.join(groups.filter("NOT repeated"), "doc_id", "left_semi").unionByName(docs.filter("doc_id IS NULL"))
+    if groups.filter("repeated").isEmpty():
+        return kept
+    again = docs.join(groups.filter("repeated"), "doc_id", "left_semi").withColumn("text_key", F.xxhash64("text"))
+    return kept.unionByName(again.dropDuplicates(["doc_id", "text_key"]).select(docs.columns))
