@@ -236,42 +236,49 @@ def visible_collaboration(users: DataFrame, jobs: DataFrame, rows: dict[str, Dat
     return _union(out).distinct()
 
 
-def authorize_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
-    """Split a change feed into allowed and denied writes under the row policies.
+#: Tables that whoever manages a row's job may write.
+JOB_TABLES = ("job_costing", "job_material_items", "stage_checklists", "ncrs", "deliveries", "invoices", "complaints", "job_attachments",
+              "job_messages", "job_stage_approval_requests", "ncr_approval_requests")
+#: Of these, tables that the job's technician may write too, and those that a request's author may.
+TECHNICIAN_TABLES = ("job_attachments", "job_messages", "job_stage_approval_requests", "ncr_approval_requests")
+REQUEST_TABLES = ("job_stage_approval_requests", "ncr_approval_requests")
+#: Tables that roles of the row's tenant may write.
+ROLE_TABLES = {
+    "customers": (OWNER, DELEGATE), "inventory_items": (OWNER, STORE), "inventory_moves": (OWNER, STORE), "suppliers": (OWNER, STORE),
+    "purchase_orders": (OWNER, STORE), "supplier_documents": (OWNER, STORE, ACCOUNTANT), "accounting_entries": (OWNER, ACCOUNTANT),
+    "invoices": (OWNER, ACCOUNTANT),
+}
+
+
+def authorize_changes(changes: DataFrame, users: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Split a feed of direct writes into allowed and denied.
 
     ``changes`` has change_id, actor_id, table_name, op (insert, update,
-    delete) and ``before`` / ``after`` structs with the policy columns
-    (business_id, created_by, technician_id, job_id). Inserts test the new
-    row, deletes the old, updates both. Direct writes to labour quotes,
-    technician payments and the audit log are always denied.
+    delete) and the structs before and after. An insert is judged by its new
+    row, a delete by its old one, an update by both. Tables without a rule
+    (labour quotes, payments, material requests, the audit log) take no direct
+    writes. A change that arrives twice is judged once.
     """
-    u = users.select(F.col("id").alias("actor_id"), F.col("business_id").alias("_abid"), F.col("role").alias("_role"),
-                     active().alias("_active"))
-    c = changes.join(u, "actor_id", "left")
-
-    def job_write(row: str):
-        same = F.col(f"{row}.business_id") == F.col("_abid")
-        return same & ((F.col("_role") == OWNER)
-                       | ((F.col("_role") == DELEGATE) & (F.col(f"{row}.created_by") == F.col("actor_id"))))
-
-    def tenant_write(row: str, *roles: str):
-        return (F.col(f"{row}.business_id") == F.col("_abid")) & F.col("_role").isin(*roles)
-
-    rules = {
-        "jobs": job_write,
-        "customers": lambda r: tenant_write(r, OWNER, DELEGATE),
-        "inventory_items": lambda r: tenant_write(r, OWNER, STORE),
-        "suppliers": lambda r: tenant_write(r, OWNER, STORE),
-        "invoices": lambda r: tenant_write(r, OWNER, ACCOUNTANT),
-    }
-    never = ("technician_quotes", "technician_payments", "job_audit_log")
-    decision = F.lit(False)
-    for table, rule in rules.items():
-        test = (F.when(F.col("op") == "insert", rule("after")).when(F.col("op") == "delete", rule("before"))
-                .when(F.col("op") == "update", rule("before") & rule("after")))
-        decision = F.when(F.col("table_name") == table, F.coalesce(test, F.lit(False))).otherwise(decision)
-    decision = F.when(F.col("table_name").isin(*never), F.lit(False)).otherwise(decision)
-    return c.select("change_id", "actor_id", "table_name", "op", decision.alias("allowed"))
+    sides = F.array_compact(F.array(F.when(F.col("op").isin("delete", "update"), F.struct(F.col("before").alias("row"))),
+                                    F.when(F.col("op").isin("insert", "update"), F.struct(F.col("after").alias("row")))))
+    c = (changes.dropDuplicates(["change_id"]).select("change_id", "actor_id", "table_name", "op", F.explode_outer(sides).alias("side"))
+         .select("change_id", "actor_id", "table_name", "op", "side.row.*"))
+    u = users.select(F.col("id").alias("actor_id"), F.col("business_id").alias("_abid"), F.col("role").alias("_role"), active().alias("_active"))
+    j = jobs.select(F.col("id").alias("job_id"), F.col("business_id").alias("_jbid"), F.col("created_by").alias("_jby"),
+                    F.col("technician_id").alias("_jtech"))
+    c = c.join(u, "actor_id", "left").join(j, "job_id", "left")
+    me, table = F.col("actor_id"), F.col("table_name")
+    manages = F.col("_active") & (F.col("_jbid") == F.col("_abid")) & (
+        (F.col("_role") == OWNER) | ((F.col("_role") == DELEGATE) & (F.col("_jby") == me)))
+    own_job = (F.col("_role") == OWNER) | ((F.col("_role") == DELEGATE) & (F.col("created_by") == me))
+    rules = [(table == "jobs") & own_job, table.isin(*JOB_TABLES) & manages, table.isin(*TECHNICIAN_TABLES) & (F.col("_jtech") == me),
+             table.isin(*REQUEST_TABLES) & (F.col("requested_by") == me)]
+    rules += [(table == name) & F.col("_role").isin(*roles) for name, roles in ROLE_TABLES.items()]
+    permitted = reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules])
+    allowed = F.coalesce(F.col("business_id") == F.col("_abid"), F.lit(False)) & permitted
+    return (c.withColumn("allowed", allowed).groupBy("change_id")
+            .agg(F.first("actor_id").alias("actor_id"), F.first("table_name").alias("table_name"), F.first("op").alias("op"),
+                 F.min("allowed").alias("allowed")))
 
 
 def visible_audit_trail(users: DataFrame, jobs: DataFrame, events: DataFrame) -> DataFrame:

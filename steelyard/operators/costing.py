@@ -39,14 +39,16 @@ def material_list(v: Column) -> Column:
         q = jnumber(x, "quantity")
         p = jnumber(x, "unit_price")
         desc = trim_spaces(F.coalesce(jtext(x, "description"), F.lit("")))
-        q3 = F.round(q, 3).cast(QTY3)
-        p2 = F.round(p, 2).cast(MONEY2)
+        q3 = F.round(q, 3).try_cast(QTY3)
+        p2 = F.round(p, 2).try_cast(MONEY2)
+        line_total = F.round(q3 * p2, 2).try_cast(MONEY2)
+        raw_total = F.round(q * p, 2).try_cast("decimal(20,2)")
         ok = F.coalesce(q.isNotNull() & p.isNotNull() & (desc != F.lit("")) & (q > 0)
-                        & (q3 > 0) & (p >= 0), F.lit(False))
+                        & (q3 > 0) & (p >= 0) & line_total.isNotNull() & raw_total.isNotNull(), F.lit(False))
         return F.struct(i.cast("int").alias("sort_order"), desc.alias("description"),
                         q3.alias("quantity"), p2.alias("unit_price"),
-                        F.round(q3 * p2, 2).cast(MONEY2).alias("line_total"),
-                        F.round(q * p, 2).cast("decimal(20,2)").alias("raw_total"), ok.alias("ok"))
+                        line_total.alias("line_total"),
+                        raw_total.alias("raw_total"), ok.alias("ok"))
 
     lines = F.transform(arr, line)
     all_ok = F.forall(lines, lambda x: x["ok"])
@@ -63,7 +65,7 @@ def material_list(v: Column) -> Column:
         x["line_total"].alias("line_total")))
     return F.struct(state.alias("state"),
                     F.when(state == "list", clean).alias("lines"),
-                    F.when(state == "list", F.round(total, 2).cast(LIST_TOTAL)).alias("list_total"))
+                    F.when(state == "list", F.round(total, 2).try_cast(LIST_TOTAL)).alias("list_total"))
 
 
 def explode_material_items(cmds: DataFrame) -> DataFrame:

@@ -185,7 +185,7 @@ def approve_ncrs(spark: SparkSession, root: str) -> DataFrame:
 def job_state_from_log(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     v = workflow.job_state_from_log(t.commands(*workflow.WORKFLOW_COMMANDS), t.users, t.jobs)
-    return v.select("cmd_id", "command", "job_id", "accepted", "status_after", "stage_after")
+    return workflow.without_unknown_jobs(v).select("cmd_id", "command", "job_id", "accepted", "status_after", "stage_after")
 
 
 def submit_labour_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -418,15 +418,21 @@ def visible_audit_trail(spark: SparkSession, root: str) -> DataFrame:
 
 def visible_collaboration(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    s, n = pending_approval_requests(t)
-    rows = {"job_stage_approval_requests": s.withColumnRenamed("request_id", "id"),
-            "ncr_approval_requests": n.withColumnRenamed("request_id", "id")}
+    posts, requests = t.table("job_posts"), t.table("approval_requests")
+    rows = {name: posts.filter(F.col("table_name") == name) for name in ("job_attachments", "job_messages")}
+    rows |= {name: requests.filter(F.col("table_name") == name) for name in ("job_stage_approval_requests", "ncr_approval_requests")}
     return access.visible_collaboration(t.users, t.jobs, rows)
 
 
 def job_media_scope(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return access.job_media_scope(t.users, t.jobs)
+    photos = t.table("storage_objects").filter(F.col("bucket_id") == "job-photos")
+    return access.job_media_scope(t.users, t.jobs, photos.select(F.col("name").alias("object_name")))
+
+
+def authorize_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.authorize_changes(t.table("row_changes"), t.users, t.jobs)
 
 
 def _stream_out(spark: SparkSession, name: str) -> str:

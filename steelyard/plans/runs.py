@@ -40,8 +40,16 @@ class RunInputs:
         return self.base.table(name)
 
     def commands(self, *names: str) -> DataFrame:
+        """Commands that no earlier run has seen: a higher seq, or a lower one that arrived since."""
         c = self.base.commands(*names)
-        return c.filter(F.col("seq") > F.lit(self.since)) if self.since is not None else c
+        if self.since is None:
+            return c
+        late = F.col("ingested_at") > F.lit(self.marker.get("seen_until")).cast("timestamp")
+        return c.filter((F.col("seq") > F.lit(self.since)) | F.coalesce(late, F.lit(False)))
+
+    def seen_until(self) -> str | None:
+        """Latest arrival among the commands this run can see."""
+        return self.base.all_commands.agg(F.max("ingested_at").cast("string")).first()[0]
 
 
 def _finish(inputs: RunInputs, tables: dict[str, DataFrame], verdicts: DataFrame | None,
@@ -56,9 +64,9 @@ def _finish(inputs: RunInputs, tables: dict[str, DataFrame], verdicts: DataFrame
     if verdicts is not None:
         write_table(verdicts, f"{gen}/verdicts")
         top = inputs.spark.read.parquet(f"{gen}/verdicts").agg(F.max("seq")).first()[0]
-        applied = top if top is not None else inputs.since
+        applied = max((s for s in (top, inputs.since) if s is not None), default=None)
     # Publish by writing a new marker that points at this generation (older ones stay).
-    write_marker(inputs.spark, inputs.out, applied, gen, list(tables), inputs.marker)
+    write_marker(inputs.spark, inputs.out, applied, gen, list(tables), inputs.marker, inputs.seen_until())
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:

@@ -132,3 +132,24 @@ JOB_STATUSES = ("quoted", "approved", "in_production", "qc", "rework", "complete
 # Production stages in order; "done" follows the four working stages.
 STAGES = ("cutting", "welding", "finishing", "qc", "done")
 WORKING_STAGES = ("cutting", "welding", "finishing", "qc")
+
+
+def _texts(*names: str) -> list[tuple[str, T.DataType]]:
+    return [(n, S) for n in names]
+
+
+_CHANGED = _struct(*_texts("id", "business_id", "job_id", "created_by", "requested_by", "technician_id", "item_id"))
+
+#: Posts and approval requests of jobs, the file catalogue and the feed of direct writes.
+SCHEMAS |= {
+    "job_posts": _struct(
+        *_texts("id", "table_name", "business_id", "job_id", "user_id", "kind", "file_path", "file_name", "mime_type",
+                "body"), ("created_at", TS)),
+    "approval_requests": _struct(
+        *_texts("id", "table_name", "business_id", "job_id", "requested_by", "stage", "status", "reviewed_by"),
+        ("reviewed_at", TS), ("created_at", TS),
+        *_texts("answers", "notes", "category", "root_cause", "corrective_action", "reopened_stage")),
+    "storage_objects": _struct(*_texts("bucket_id", "name"), ("size_bytes", L), ("id", S), ("created_at", TS)),
+    "row_changes": _struct(
+        ("change_id", S), ("ts", TS), *_texts("actor_id", "table_name", "op"), ("before", _CHANGED), ("after", _CHANGED)),
+}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,19 +19,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def read_marker(spark: SparkSession, folder: str) -> dict | None:
     """The newest marker of a finished run in ``folder``, or None.
 
-    A marker is {"n", "applied_seq", "gen", "tables"}: its number, the last
-    applied seq, and the generation folder holding the run's snapshots.
+    A marker is {"n", "applied_seq", "seen_until", "gen", "sources"}: its
+    number, the last applied seq, the latest arrival in the log that the run
+    read, the run's generation folder and the folder of each snapshot.
     """
     try:
         rows = spark.read.option("recursiveFileLookup", True).text(f"{folder}/_applied").collect()
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     markers = [json.loads(r["value"]) for r in rows]
     return max(markers, key=lambda m: m["n"]) if markers else None
 
 
 def write_marker(spark: SparkSession, folder: str, applied_seq: int | None, gen: str,
-                 written: list[str], previous: dict | None) -> None:
+                 written: list[str], previous: dict | None, seen_until: str | None = None) -> None:
     """Record a finished run as a new marker; earlier markers are left in place.
 
     Tables this run wrote are read from ``gen`` next time; the others keep the
@@ -39,6 +43,6 @@ def write_marker(spark: SparkSession, folder: str, applied_seq: int | None, gen:
     n = (previous["n"] + 1) if previous else 1
     sources = dict(previous.get("sources", {})) if previous else {}
     sources.update({t: gen for t in written})
-    value = json.dumps({"n": n, "applied_seq": applied_seq, "gen": gen, "sources": sources})
+    value = json.dumps({"n": n, "applied_seq": applied_seq, "seen_until": seen_until, "gen": gen, "sources": sources})
     spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("errorifexists") \
         .text(f"{folder}/_applied/m-{n:08d}")

@@ -1,4 +1,5 @@
-from steelyard.operators import access, feeds, quality, staff
+from steelyard.operators import access, costing, feeds, quality, staff
+from steelyard.sources.schemas import SCHEMAS
 from tests.helpers import STAFF, commands, rows, table
 
 
@@ -74,3 +75,34 @@ def test_member_onboarding_and_edits(spark):
     b = staff.update_members(edit, users, jobs)
     assert rows(b["changed"], "user_id", "role", "email", "n_jobs_unassigned") == [("t1", "accountant", "a@b.example", 1)]
     assert rows(b["jobs"], "id", "technician_id") == [("j1", None)]
+
+
+def test_direct_writes_follow_job_and_role_rules(spark):
+    users = table(spark, "users", STAFF)
+    jobs = table(spark, "jobs", [{"id": "j1", "business_id": "b1", "created_by": "del", "technician_id": "t1"},
+                                 {"id": "j2", "business_id": "b1", "created_by": "own"}])
+
+    def row(**c):
+        return {"id": "x", "business_id": "b1", "job_id": None, "created_by": None, "requested_by": None, "technician_id": None,
+                "item_id": None} | c
+    writes = [
+        ("delegate_invoice", "del", "invoices", "insert", None, row(job_id="j1"), True),
+        ("other_delegate_job", "del", "job_costing", "update", row(job_id="j1"), row(job_id="j2"), False),
+        ("owner_costing", "own", "job_costing", "update", row(job_id="j2"), row(job_id="j2"), True),
+        ("foreign_owner", "own2", "job_costing", "delete", row(job_id="j2"), None, False),
+        ("technician_message", "t1", "job_messages", "insert", None, row(job_id="j1"), True),
+        ("technician_costing", "t1", "job_costing", "insert", None, row(job_id="j1"), False),
+        ("store_item", "sto", "inventory_items", "update", row(), row(business_id="b2"), False),
+        ("labour_quote", "own", "technician_quotes", "insert", None, row(job_id="j1"), False),
+    ]
+    schema = SCHEMAS["row_changes"]
+    feed = spark.createDataFrame([(w[0], None, w[1], w[2], w[3], w[4], w[5]) for w in writes] * 2, schema)
+    got = {r["change_id"]: r["allowed"] for r in access.authorize_changes(feed, users, jobs).collect()}
+    assert got == {w[0]: w[6] for w in writes}
+
+
+def test_oversized_number_rejects_only_its_own_list(spark):
+    cmds = commands(spark, [
+        {"command": "save_job_costing", "args": {"items": [{"description": "beam", "quantity": 500000000000, "unit_price": 2}]}},
+        {"command": "save_job_costing", "args": {"items": [{"description": "bolt", "quantity": 2, "unit_price": 3}]}}])
+    assert [r["cmd_id"] for r in costing.explode_material_items(cmds).collect()] == ["c001"]
