@@ -31,12 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns a and b. Large-star and small-star steps by turns
     hang every node below the smallest one near it, until all links point at
-    their component's smallest node. The minima of a step are written out
+    their component's smallest node, so no node hangs below two others or below
+    one that hangs itself. The minima of a step are written out
     before they are joined, so Spark can split a node with very many links.
     """
     both = links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges = written(both, "links")
-    state = None
     while True:
         each = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = written(each.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low")), "lows")
@@ -44,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = written(large.groupBy("u").agg(F.min("v").alias("low")), "lows")
         small = large.join(low, "u").filter("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = written(small.unionByName(low.select("u", F.col("low").alias("v"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
+        ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            edges.select(F.col("v").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        open_ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 AND up > 0")
+        if open_ends.isEmpty():
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
-        state = now
