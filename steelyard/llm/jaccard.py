@@ -5,7 +5,7 @@ all of them. Under one global order of shingles, two sets that are similar
 enough share a shingle among their first few (their prefixes). Shingles that a
 noticeable share of all texts holds come last in that order, so common
 passages rarely lead to a pair. Groups that share a prefix shingle are compared
-with the first group of it; only groups that this leaves in different
+with the one among them whose prefix is shared most; only groups that this leaves in different
 components are then paired with each other. Sizes, parity bitmaps and finally
 the shingles of both texts decide; members get their group's result.
 
@@ -130,8 +130,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     members = written(sets.filter("n > 0 AND doc_id IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "groups")
 
     entries = groups.select("key", "n", F.explode("prefix").alias("shingle"))
-    first = entries.groupBy("shingle").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last").select("shingle", "first")
-    shared = written(entries.join(written(first, "shared_shingles"), "shingle").select("shingle", "key", "n", "first"), "shared_entries")
+    held = entries.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("times")).filter("low < high")
+    several = written(entries.join(written(held.select("shingle", "times"), "shared_shingles"), "shingle"), "several_entries")
+    # The text that near copies derive from shares most of its prefix with them, so it is the one to compare them with.
+    weights = several.groupBy("key").agg(F.sum("times").alias("weight"))
+    first = several.join(weights, "key").groupBy("shingle").agg(F.max(F.struct("weight", "key")).alias("top")).select("shingle", F.col("top.key").alias("first"))
+    shared = written(several.select("shingle", "key", "n").join(written(first, "firsts"), "shingle"), "shared_entries")
 
     def by_size(pairs: DataFrame) -> DataFrame:
         return pairs.filter(F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")).select("a", "b").distinct()
