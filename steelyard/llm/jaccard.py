@@ -5,9 +5,11 @@ all of them. Under one global order of shingles, two sets that are similar
 enough share a shingle among their first few (their prefixes). Shingles that a
 noticeable share of all texts holds come last in that order, so common
 passages rarely lead to a pair. Groups that share a prefix shingle are compared
-with the one among them whose prefix is shared most; only groups that this leaves in different
-components are then paired with each other. Sizes, parity bitmaps and finally
-the shingles of both texts decide; members get their group's result.
+with the one among them whose prefix is shared most; only groups that this
+leaves in different components are then paired with each other. Sizes, parity
+bitmaps and finally the shingles of both texts decide; members get their
+group's result. Where many groups share one shingle, their bitmaps are compared
+in cells of bounded size, and only pairs that may be similar become rows.
 
 Defined results: null and empty texts have no shingles and link with nothing;
 rows with a null doc_id are returned without links; other columns are ignored;
@@ -29,6 +31,10 @@ from steelyard.llm.texts import documents, slices, written
 
 #: Shingles held by at least this share of all texts come last. There are at most (shingles per text) / share of them.
 COMMON = 0.001
+#: A shingle that more groups share is compared in cells of about ``CELL`` groups instead of by a join.
+CROWDED, CELL = 32, 1024
+#: Bytes of the shortest bitmap; longer ones fold onto it.
+SHORTEST = 128
 
 
 def set_key(found: np.ndarray) -> int:
@@ -37,17 +43,20 @@ def set_key(found: np.ndarray) -> int:
 
 
 def parity(found: np.ndarray) -> bytes:
-    """A bitmap with about as many bits as shingles; each shingle flips one."""
-    bits = max(64, 1 << int(len(found)).bit_length())
+    """A bitmap with at least as many bits as shingles; each shingle flips one."""
+    bits = max(8 * SHORTEST, 1 << int(len(found)).bit_length())
     return np.packbits(np.bincount((found >> np.uint64(7)).astype(np.int64) & (bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
+def folded(bitmap: bytes, size: int) -> np.ndarray:
+    """The bitmap of ``size`` bytes for the same set: the lowest bits of a hash name its place."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, dtype=np.uint8).reshape(-1, size), axis=0)
+
+
 def fewest_differences(a: bytes, b: bytes) -> int:
     """A lower bound on the shingles that only one of two sets holds."""
-    x, y = np.frombuffer(a, dtype=np.uint8), np.frombuffer(b, dtype=np.uint8)
-    # The lowest bits of a hash name its place, so a longer bitmap folds onto a shorter one.
-    x, y = (v.reshape(-1, min(len(x), len(y))) for v in (x, y))
-    return int(np.bitwise_count(np.bitwise_xor.reduce(x, axis=0) ^ np.bitwise_xor.reduce(y, axis=0)).sum())
+    size = min(len(a), len(b))
+    return int(np.bitwise_count(folded(a, size) ^ folded(b, size)).sum())
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -85,6 +94,35 @@ def prefixes(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> D
     return docs.select(F.lit(0).alias("doc_id"), "text").mapInPandas(run, "key long, n long, prefix array<long>, bitmap binary")
 
 
+def crowded_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of groups in different parts that share a shingle and may be similar.
+
+    ``entries`` has shingle, part, key, n and bitmap. The groups of a shingle are
+    dealt into blocks, and every two blocks meet in one cell.
+    """
+    blocks = entries.groupBy("shingle").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
+    dealt = entries.join(blocks, "shingle").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        bits = np.stack([folded(b, SHORTEST) for b in cell["bitmap"]]).view(np.uint64)
+        key, n, part, block = (cell[c].to_numpy() for c in ("key", "n", "part", "block"))
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        if block.min() == block.max() and (cell["other"] != block).any():
+            left = left[:0]  # the other block is empty
+        found = []
+        for i in range(0, len(left), 64):
+            x, y = left[i:i + 64, None], right[None]
+            differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=2, dtype=np.int64)
+            apart = part[x] < part[y] if block.min() == block.max() else part[x] != part[y]
+            at, to = np.nonzero(apart & ((100 + percent) * differ <= (100 - percent) * (n[x] + n[y])))
+            found.append(np.stack([key[left[i + at]], key[right[to]]]))
+        pairs = np.sort(np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1), axis=0)
+        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+    return dealt.groupBy("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
+        compare, "a long, b long")
+
+
 def similar_pairs(pairs: DataFrame, bitmaps: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of groups (a, b) whose shingle sets are similar enough, with their first documents."""
     def may_link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,12 +185,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     parts = connected_components(links)
     placed = written(shared.filter("key <> first").join(parts.withColumnRenamed("id", "key"), "key", "left")
                      .select("shingle", "key", "n", F.coalesce("component_id", "key").alias("part")).distinct(), "placed_entries")
-    split = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("shingle")
-    placed = written(placed.join(split, "shingle"), "split_entries")
+    split = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("times")).filter("low < high")
+    split = written(placed.join(split.select("shingle", (F.col("times") > CROWDED).alias("crowded")), "shingle"), "split_entries")
+    crowded = crowded_pairs(split.filter("crowded").join(bitmaps.select("key", "bitmap"), "key"), percent)
+    placed = split.filter("NOT crowded")
     sides = placed.select("shingle", "part").distinct()
     across = sides.withColumnRenamed("part", "part_a").join(sides.withColumnRenamed("part", "part_b"), "shingle").filter("part_a < part_b")
     rest = by_size(across.join(placed.select("shingle", F.col("part").alias("part_a"), F.col("key").alias("a"), F.col("n").alias("n_a")), ["shingle", "part_a"])
                    .join(placed.select("shingle", F.col("part").alias("part_b"), F.col("key").alias("b"), F.col("n").alias("n_b")), ["shingle", "part_b"]))
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(crowded).distinct()
     links = links.unionByName(similar_pairs(rest, bitmaps, members, docs, words, percent))
 
     whole = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
