@@ -1,7 +1,10 @@
 """Batch jobs over one folder of snapshot tables.
 
 Each function takes a session and the folder holding the tables, wires the
-operators together and returns the result DataFrame without running it.
+operators together and returns the result. Reports are returned without being
+run. Jobs that change tables write them first, as new snapshots, appended rows
+and per-command verdicts under ``out`` (by default a new folder in
+``spark.checkpoint.dir``), and their result is read from what they wrote.
 """
 
 from __future__ import annotations
@@ -11,13 +14,30 @@ from pyspark.sql import functions as F
 
 from steelyard.operators import (access, billing, costing, feeds, payables, quality, reports, risk, staff, stock,
                                  workflow)
+from steelyard.operators.commands import Batch
+from steelyard.session import run_folder
+from steelyard.sources.sinks import write_table
 from steelyard.sources.tables import Tables
 
 
-def technician_payables(spark: SparkSession, root: str) -> DataFrame:
+def stored(spark: SparkSession, job: str, out: str | None, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table to ``<out>/<name>`` and read it back."""
+    folder = out or run_folder(spark, job)
+    for name, df in tables.items():
+        write_table(df, f"{folder}/{name}")
+    return {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
+
+
+def stored_batch(spark: SparkSession, job: str, out: str | None, batch: Batch) -> Batch:
+    """Write the verdicts of a command batch and every table it changes."""
+    tables = stored(spark, job, out, {"verdicts": batch.verdicts} | batch.outputs)
+    return Batch(tables.pop("verdicts"), tables)
+
+
+def technician_payables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return payables.technician_payables(t.jobs, t.invoices, t.technician_quotes,
-                                        t.technician_payments)
+    result = payables.technician_payables(t.jobs, t.invoices, t.technician_quotes, t.technician_payments)
+    return stored(spark, "technician_payables", out, {"technician_payments": result})["technician_payments"]
 
 
 def backfill_payables(spark: SparkSession, root: str) -> DataFrame:
@@ -106,16 +126,17 @@ def supplier_completeness(spark: SparkSession, root: str) -> DataFrame:
     return quality.supplier_completeness(Tables(spark, root).suppliers)
 
 
-def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
-    """Delete every cancelled job with its children; returns the deleted rows."""
+def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delete every cancelled job with its children; writes what is left of every table and returns the deleted rows."""
     t = Tables(spark, root)
     doomed = t.jobs.filter("status = 'cancelled'").select(t.jobs["id"].alias("job_id"))
-    deleted, _ = quality.cascade_delete(t.jobs, _snapshots(t, *quality.JOB_CHILDREN), doomed)
-    return deleted
+    deleted, kept = quality.cascade_delete(t.jobs, _snapshots(t, *quality.JOB_CHILDREN), doomed)
+    return stored(spark, "cascade_delete", out, kept | {"deleted": deleted})["deleted"]
 
 
-def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return quality.merge_costing(Tables(spark, root).job_costing)
+def keyed_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    result = quality.merge_costing(Tables(spark, root).job_costing)
+    return stored(spark, "keyed_upsert", out, {"job_costing": result})["job_costing"]
 
 
 def explode_material_items(spark: SparkSession, root: str) -> DataFrame:
@@ -128,57 +149,65 @@ def price_jobs(spark: SparkSession, root: str) -> DataFrame:
     return costing.price_jobs(t.job_costing, t.job_material_items)
 
 
-def create_jobs_flat(spark: SparkSession, root: str) -> DataFrame:
+def create_jobs_flat(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return costing.create_jobs_flat(t.commands("create_job"), t.users, t.customers)
+    b = costing.create_jobs(t.commands("create_job"), t.users, t.customers, itemised=False)
+    b = stored_batch(spark, "create_jobs_flat", out, b)
+    return b.verdicts.select("cmd_id", "accepted", "job_id", "business_id", "status", "product_type", "quoted_price")
 
 
-def create_jobs_itemised(spark: SparkSession, root: str) -> DataFrame:
+def create_jobs_itemised(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return costing.create_jobs_itemised(t.commands("create_job_itemised"), t.users, t.customers)
+    b = costing.create_jobs(t.commands("create_job_itemised"), t.users, t.customers, itemised=True)
+    b = stored_batch(spark, "create_jobs_itemised", out, b)
+    return b.verdicts.select("cmd_id", "accepted", "job_id", "business_id", "n_lines", "quoted_price")
 
 
-def recost_jobs(spark: SparkSession, root: str) -> DataFrame:
+def recost_jobs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = costing.recost_jobs(t.commands("save_job_costing"), t.users, t.jobs, t.job_costing,
                             t.job_material_items)
+    b = stored_batch(spark, "recost_jobs", out, b)
     return b.verdicts.select("cmd_id", "job_id", "accepted", "selling_price", "final_quoted_price")
 
 
-def _wf_cmds(t: Tables, *names: str) -> DataFrame:
-    return t.commands(*names)
-
-
-def advance_jobs(spark: SparkSession, root: str) -> DataFrame:
+def advance_jobs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = workflow.advance_jobs(t.commands("advance_job"), t.users, t.jobs)
+    b = stored_batch(spark, "advance_jobs", out, b)
     return b.verdicts.select("cmd_id", "job_id", "accepted", "status_after")
 
 
-def request_stage_approvals(spark: SparkSession, root: str) -> DataFrame:
+def request_stage_approvals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = workflow.request_stage_approvals(t.commands("request_stage_approval"), t.users, t.jobs)
+    b = stored_batch(spark, "request_stage_approvals", out, b)
     return b["job_stage_approval_requests"].drop("seq")
 
 
-def approve_stages(spark: SparkSession, root: str) -> DataFrame:
+def approve_stages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply stage approvals; a job that they complete may make its technician's payment due."""
     t = Tables(spark, root)
     req = workflow.request_stage_approvals(t.commands("request_stage_approval"), t.users, t.jobs)
     b = workflow.approve_stages(t.commands("approve_stage_submission"), t.users, t.jobs,
                                 req["job_stage_approval_requests"])
-    return b["jobs_changed"]
+    approved = t.jobs.drop("completed_at").join(b["jobs_changed"].select(F.col("job_id").alias("id"), "completed_at"), "id")
+    b.outputs["technician_payments"] = payables.technician_payables(approved, t.invoices, t.technician_quotes, t.technician_payments)
+    return stored_batch(spark, "approve_stages", out, b)["jobs_changed"]
 
 
-def request_ncrs(spark: SparkSession, root: str) -> DataFrame:
+def request_ncrs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = workflow.request_ncrs(t.commands("request_ncr_approval"), t.users, t.jobs)
+    b = stored_batch(spark, "request_ncrs", out, b)
     return b["ncr_approval_requests"].drop("seq", "business_id", "requested_by", "created_at")
 
 
-def approve_ncrs(spark: SparkSession, root: str) -> DataFrame:
+def approve_ncrs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     req = workflow.request_ncrs(t.commands("request_ncr_approval"), t.users, t.jobs)
     b = workflow.approve_ncrs(t.commands("approve_ncr"), t.users, t.jobs, req["ncr_approval_requests"])
+    b = stored_batch(spark, "approve_ncrs", out, b)
     return b.verdicts.select("cmd_id", "request_id", "accepted", "job_id", "stage_after")
 
 
@@ -188,61 +217,68 @@ def job_state_from_log(spark: SparkSession, root: str) -> DataFrame:
     return workflow.without_unknown_jobs(v).select("cmd_id", "command", "job_id", "accepted", "status_after", "stage_after")
 
 
-def submit_labour_quotes(spark: SparkSession, root: str) -> DataFrame:
+def submit_labour_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = billing.submit_labour_quotes(t.commands("submit_technician_quote"), t.users, t.jobs, t.technician_quotes)
+    b = stored_batch(spark, "submit_labour_quotes", out, b)
     return b["technician_quotes"].select("job_id", "technician_id", "proposed_amount", "agreed_amount", "status",
                                          "notes", "n_accepted")
 
 
-def agree_labour_quotes(spark: SparkSession, root: str) -> DataFrame:
+def agree_labour_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = billing.agree_labour_quotes(t.commands("set_agreed_labour_quote"), t.users, t.jobs, t.technician_quotes,
                                     t.invoices, t.technician_payments)
+    b = stored_batch(spark, "agree_labour_quotes", out, b)
     return b.verdicts.select("cmd_id", "job_id", "accepted", "changed", "agreed_amount")
 
 
-def issue_invoices(spark: SparkSession, root: str) -> DataFrame:
+def issue_invoices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = billing.issue_invoices(t.commands("create_customer_invoice"), t.users, t.jobs, t.job_costing, t.invoices)
+    b = stored_batch(spark, "issue_invoices", out, b)
     return b.verdicts.select("cmd_id", "job_id", "accepted", "invoice_id", "total")
 
 
-def set_invoice_status(spark: SparkSession, root: str) -> DataFrame:
+def set_invoice_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = billing.set_invoice_status(t.commands("set_invoice_paid_status"), t.users, t.jobs, t.invoices,
                                    t.technician_quotes, t.technician_payments)
+    b = stored_batch(spark, "set_invoice_status", out, b)
     return b.verdicts.select("cmd_id", "invoice_id", "accepted", "status_after")
 
 
-def settle_technician_payments(spark: SparkSession, root: str) -> DataFrame:
+def settle_technician_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = billing.settle_technician_payments(t.commands("mark_technician_paid"), t.users, t.technician_payments)
+    b = stored_batch(spark, "settle_technician_payments", out, b)
     return b["changed"]
 
 
-def backfill_quoted_prices(spark: SparkSession, root: str) -> DataFrame:
+def backfill_quoted_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    changed, _ = billing.backfill_quoted_prices(t.jobs, t.job_costing)
-    return changed
+    changed, jobs = billing.backfill_quoted_prices(t.jobs, t.job_costing)
+    return stored(spark, "backfill_quoted_prices", out, {"jobs": jobs, "changed": changed})["changed"]
 
 
-def backfill_invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+def backfill_invoice_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     _, jobs_after = billing.backfill_quoted_prices(t.jobs, t.job_costing)
-    changed, _ = billing.backfill_invoice_totals(t.invoices, jobs_after, t.job_costing)
-    return changed
+    changed, invoices = billing.backfill_invoice_totals(t.invoices, jobs_after, t.job_costing)
+    return stored(spark, "backfill_invoice_totals", out, {"invoices": invoices, "changed": changed})["changed"]
 
 
-def apply_stock_moves(spark: SparkSession, root: str) -> DataFrame:
+def apply_stock_moves(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = stock.apply_stock_moves(t.commands("move_inventory"), t.users, t.inventory_items, t.jobs)
+    b = stored_batch(spark, "apply_stock_moves", out, b)
     return b.verdicts.select("cmd_id", "item_id", "accepted", "balance_after")
 
 
-def create_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+def create_purchase_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = stock.create_purchase_orders(t.commands("create_purchase_order"), t.users, t.suppliers, t.inventory_items)
+    b = stored_batch(spark, "create_purchase_orders", out, b)
     return b["purchase_orders"].select("order_id", "business_id", "order_number", "n_lines", "subtotal", "tax",
                                        "total", "status")
 
@@ -253,10 +289,10 @@ def receive_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
                                          t.users, t.suppliers, t.inventory_items)
 
 
-def request_materials(spark: SparkSession, root: str) -> DataFrame:
+def request_materials(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return stock.request_materials(t.commands("request_job_material"), t.users, t.jobs, t.inventory_items,
-                                   t.material_requests)
+    result = stock.request_materials(t.commands("request_job_material"), t.users, t.jobs, t.inventory_items, t.material_requests)
+    return stored(spark, "request_materials", out, {"material_requests": result})["material_requests"]
 
 
 def review_material_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -358,29 +394,37 @@ def rework_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return risk.rework_risk_scores(t.jobs, t.job_material_items, reworked)
 
 
-def onboard_businesses(spark: SparkSession, root: str) -> DataFrame:
+def onboard_businesses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return staff.onboard_businesses(t.commands("register_business"))["registrations"]
+    b = stored_batch(spark, "onboard_businesses", out, staff.onboard_businesses(t.commands("register_business")))
+    return b["registrations"]
 
 
-def onboard_members(spark: SparkSession, root: str) -> DataFrame:
+def onboard_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return staff.onboard_members(t.commands("create_team_member"), t.users)["members"].drop("created_at", "seq")
+    b = staff.onboard_members(t.commands("create_team_member"), t.users)
+    b.outputs["users"] = t.users.unionByName(b["members"].withColumnRenamed("user_id", "id").drop("seq"), allowMissingColumns=True)
+    return stored_batch(spark, "onboard_members", out, b)["members"].drop("created_at", "seq")
 
 
-def deactivate_members(spark: SparkSession, root: str) -> DataFrame:
+def deactivate_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return staff.deactivate_members(t.commands("remove_team_member"), t.users, t.jobs)["cleared"]
+    b = stored_batch(spark, "deactivate_members", out, staff.deactivate_members(t.commands("remove_team_member"), t.users, t.jobs))
+    return b["cleared"]
 
 
-def update_members(spark: SparkSession, root: str) -> DataFrame:
+def update_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return staff.update_members(t.commands("update_team_member"), t.users, t.jobs)["changed"]
+    b = stored_batch(spark, "update_members", out, staff.update_members(t.commands("update_team_member"), t.users, t.jobs))
+    return b["changed"]
 
 
-def set_profile_photos(spark: SparkSession, root: str) -> DataFrame:
+def set_profile_photos(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return staff.set_profile_photos(t.commands("set_my_profile_photo"), t.users)["photos"]
+    b = staff.set_profile_photos(t.commands("set_my_profile_photo"), t.users)
+    photos = b["photos"].select(F.col("user_id").alias("id"), F.col("profile_photo_path").alias("_path"))
+    b.outputs["users"] = t.users.join(photos, "id", "left").withColumn("profile_photo_path", F.coalesce("_path", "profile_photo_path")).drop("_path")
+    return stored_batch(spark, "set_profile_photos", out, b)["photos"]
 
 
 def audit_events(t: Tables) -> DataFrame:
@@ -407,8 +451,9 @@ def audit_events(t: Tables) -> DataFrame:
     return audit.job_audit_events(jobs_all, logs)
 
 
-def job_audit_events(spark: SparkSession, root: str) -> DataFrame:
-    return audit_events(Tables(spark, root, checkpoint_commands=True)).drop("details")
+def job_audit_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    events = audit_events(Tables(spark, root, checkpoint_commands=True))
+    return stored(spark, "job_audit_events", out, {"job_audit_log": events})["job_audit_log"].drop("details")
 
 
 def visible_audit_trail(spark: SparkSession, root: str) -> DataFrame:
