@@ -134,11 +134,13 @@ def similar_pairs(pairs: DataFrame, bitmaps: DataFrame, members: DataFrame, docs
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batches:
-            keep, last = [], (None, None)
+            keep, last_a, last_b = [], (None, None), (None, None)
             for a, b in zip(p["text_a"], p["text_b"]):
-                if last[0] != a:
-                    last = (a, shingles(a, words))
-                x, y = last[1], shingles(b, words)
+                if last_a[0] != a:
+                    last_a = (a, shingles(a, words))
+                if last_b[0] != b:
+                    last_b = (b, shingles(b, words))
+                x, y = last_a[1], last_b[1]
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield p.loc[keep, ["a", "b", "id_a", "id_b"]]
