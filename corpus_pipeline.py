@@ -28,9 +28,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur more than once; a character cut in half becomes U+FFFD."""
+    """Cut passages of more than 50 words, and strings of 400 bytes, that occur more than once.
+
+    The bytes count where words are long or not separated; a character cut in half becomes U+FFFD.
+    """
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept_bytes").cast("string"))).otherwise(F.col("text"))
-    return repeats.without_repeats(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return repeats.without_repeats(docs, words=51).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

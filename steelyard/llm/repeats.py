@@ -1,6 +1,7 @@
-"""Removal of long byte strings that occur more than once in a corpus.
+"""Removal of long strings that occur more than once in a corpus.
 
-Every string of ``length`` bytes is named by its smallest hashed k-gram, its
+A string is a run of ``length`` units: bytes, or words, which whitespace
+separates and may differ in. Every string is named by its smallest hashed k-gram, its
 anchor, which depends on the string alone. All strings of one anchor share the
 bytes from the anchor to the end of the shortest of them (its core), and lie in
 one stretch of text. So the corpus is refined in three steps, and each keeps
@@ -15,8 +16,8 @@ only what the one before could not settle:
 Counts are aggregated by hash, so neither copies nor common passages gather in
 one task, and no text is compared with another.
 
-Defined results: null texts count as empty; texts shorter than ``length`` bytes
-lose nothing; copies lose everything from ``length`` bytes on; rows with a null
+Defined results: null texts count as empty; texts shorter than ``length`` units
+lose nothing; copies lose everything from ``length`` units on; rows with a null
 or repeated doc_id are treated like any other; other columns are kept, except
 those the operator adds; an empty table gives an empty result.
 """
@@ -30,10 +31,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steelyard.llm.hashing import SubstringHashes
+from steelyard.llm.hashing import GAPS, SubstringHashes
 from steelyard.llm.texts import documents, written
 
-GRAM, WINDOW = 24, 160
+#: Units of a k-gram, and k-grams among which an anchor is the smallest, for each unit of a string's length.
+GRAM, WINDOW = 0.06, 0.4
 #: Low bits of an anchor's key hold its position, so that the last of equal k-grams wins.
 PLACE = np.uint64((1 << 28) - 1)
 
@@ -41,44 +43,59 @@ PLACE = np.uint64((1 << 28) - 1)
 class Stretches:
     """The anchors of one text: ``low`` and ``high`` bound the starts of the strings that each one names."""
 
-    def __init__(self, raw: np.ndarray, length: int):
-        self.hashes, self.length = SubstringHashes(raw), length
-        at = np.arange(len(raw) - GRAM + 1)
-        keys = self.hashes.of(at, at + GRAM) & ~PLACE | PLACE - at.astype(np.uint64)
+    def __init__(self, raw: np.ndarray, length: int, words: bool = False):
+        self.hashes, self.length, self.units = SubstringHashes(raw), length, None
+        n = len(raw)
+        if words:
+            gap = np.r_[True, GAPS[raw], True]
+            self.units = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
+            n = len(self.units[0])
+            self.hashes = SubstringHashes(np.arange(n), self.hashes.of(*self.units))
+        gram, self.window = max(1, round(GRAM * length)), max(1, round(WINDOW * length))
+        starts = max(0, n - length + 1)
+        if not starts:
+            self.low = self.high = self.anchor = np.zeros(0, dtype=np.int64)
+            return
+        at = np.arange(n - gram + 1)
+        keys = self.hashes.of(at, at + gram) & ~PLACE | PLACE - at.astype(np.uint64)
         # Smallest key in every window: minima from the left and from the right within blocks of its size.
-        blocks = np.full(-(-len(keys) // WINDOW) * WINDOW, np.uint64(2**64 - 1))
+        blocks = np.full(-(-len(keys) // self.window) * self.window, np.uint64(2**64 - 1))
         blocks[:len(keys)] = keys
-        blocks = blocks.reshape(-1, WINDOW)
+        blocks = blocks.reshape(-1, self.window)
         ahead = np.minimum.accumulate(blocks, axis=1).ravel()
         back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-        starts = len(raw) - length + 1
-        smallest = np.minimum(back[:starts], ahead[WINDOW - 1:WINDOW - 1 + starts])
+        smallest = np.minimum(back[:starts], ahead[self.window - 1:self.window - 1 + starts])
         self.low = np.flatnonzero(np.r_[True, smallest[1:] != smallest[:-1]])
         self.high = np.r_[self.low[1:], starts] - 1
         self.anchor = (PLACE - (smallest[self.low] & PLACE)).astype(np.int64)
 
     def cores(self) -> np.ndarray:
-        return self.hashes.of(self.anchor, self.anchor + self.length - WINDOW + 1).astype(np.int64)
+        return self.hashes.of(self.anchor, self.anchor + self.length - self.window + 1).astype(np.int64)
 
     def wholes(self) -> np.ndarray:
         return self.hashes.of(self.low, self.high + self.length).astype(np.int64)
 
+    def in_bytes(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the strings that start from ``first`` to ``last`` begin and end in the text."""
+        end = last + self.length
+        return (first, end) if self.units is None else (self.units[0][first], self.units[1][end - 1])
+
 
 def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b"", dtype=np.uint8)
 
 
-def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
-    """Where repeated strings start: text_key and spots, an array of (stretch, offsets).
+def repeated_strings(docs: DataFrame, length: int, words: bool = False) -> DataFrame:
+    """Where repeated strings start: text_key, stretch and offsets.
 
     Empty offsets mean every string of the stretch; texts without repeats have no row.
     """
     keyed = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").filter(
-        F.octet_length("text") >= length)
+        F.octet_length("text") >= (2 * length - 1 if words else length))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [Stretches(as_bytes(t), length) for t in batch.pop("text")]
+            found = [Stretches(as_bytes(t), length, words) for t in batch.pop("text")]
             yield batch.assign(core=[s.cores() for s in found], whole=[s.wholes() for s in found])
     marks = written(keyed.mapInPandas(find, "doc_id long, text_key long, core array<long>, whole array<long>"), "stretches")
     each = marks.select("doc_id", "text_key", F.posexplode(F.arrays_zip("core", "whole")).alias("stretch", "m")).select(
@@ -95,7 +112,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, wanted in zip(batch["text"], batch["asked"]):
-                s = Stretches(as_bytes(text), length)
+                s = Stretches(as_bytes(text), length, words)
                 stretch = np.array([w["stretch"] for w in wanted])
                 n = s.high[stretch] - s.low[stretch] + 1
                 offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -112,18 +129,21 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     settled = open_.filter("NOT differs").select("text_key", "stretch", every.alias("offsets"))
     repeated = open_.filter("differs").join(wholes.filter("times > 1").select("whole"), "whole").select("text_key", "stretch", every.alias("offsets"))
     partly = open_.filter("differs").join(offsets, "whole").select("text_key", "stretch", "offsets")
-    return settled.unionByName(repeated).unionByName(partly).groupBy("text_key").agg(
-        F.collect_set(F.struct("stretch", "offsets")).alias("spots"))
+    return settled.unionByName(repeated).unionByName(partly)
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
+    With ``words``, passages of so many words that occur anywhere else are cut too.
     Adds kept_bytes (binary), n_bytes, n_removed and n_spans to the documents.
     """
     added = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
     docs = docs.drop(*added)
-    spots = written(repeated_strings(docs, length), "repeats")
+    spots = repeated_strings(docs, length).withColumn("words", F.lit(False))
+    if words:
+        spots = spots.unionByName(repeated_strings(docs, words, True).withColumn("words", F.lit(True)))
+    spots = written(spots.groupBy("text_key").agg(F.collect_set(F.struct("words", "stretch", "offsets")).alias("spots")), "repeats")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,11 +153,15 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 if found is None:
                     out.append((raw.tobytes(), len(raw), 0, 0))
                     continue
-                s, edges = Stretches(raw, length), np.zeros(len(raw) + 1, dtype=np.int64)
-                whole = np.array([f["stretch"] for f in found if not len(f["offsets"])], dtype=np.int64)
-                single = np.concatenate([s.low[f["stretch"]] + np.array(f["offsets"], dtype=np.int64) for f in found] or [whole])
-                np.add.at(edges, np.r_[s.low[whole], single], 1)
-                np.add.at(edges, np.r_[s.high[whole], single] + length, -1)
+                edges = np.zeros(len(raw) + 1, dtype=np.int64)
+                for by_words in {f["words"] for f in found}:
+                    s = Stretches(raw, words if by_words else length, by_words)
+                    own = [f for f in found if f["words"] == by_words]
+                    whole = np.array([f["stretch"] for f in own if not len(f["offsets"])], dtype=np.int64)
+                    single = np.concatenate([s.low[f["stretch"]] + np.array(f["offsets"], dtype=np.int64) for f in own])
+                    start, end = s.in_bytes(np.r_[s.low[whole], single], np.r_[s.high[whole], single])
+                    np.add.at(edges, start, 1)
+                    np.add.at(edges, end, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 out.append((raw[~gone].tobytes(), len(raw), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum())))
             yield batch.assign(**{c: [o[i] for o in out] for i, c in enumerate(added)})

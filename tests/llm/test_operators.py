@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from steelyard.llm import bpe, chat, jaccard, neighbours, packing, quality_votes, repeats, sanitising, toxicity, vector_dedup
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -50,6 +51,31 @@ def test_repeated_strings_are_cut(docs, none):
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_repeated_passages_of_short_words_are_cut(spark):
+    # Made up: 51 short words that two texts share, 50 that two others share, and one word over and over.
+    long, short = " ".join(f"a{i}" for i in range(51)), " ".join(f"b{i}" for i in range(50))
+    rows = [(1, f"one {long} two"), (2, f"three  {long.replace(' ', chr(10))} four"), (3, f"five {short} six"), (4, f"seven {short} eight"),
+            (5, "nine " + "no " * 60 + "ten"), (6, "few words"), (7, text(11, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: bytes(r["kept_bytes"]).decode().split() for r in repeats.without_repeats(docs, words=51).collect()}
+    assert got == {i: t.split() for i, t in rows} | {1: ["one", "two"], 2: ["three", "four"], 5: ["nine", "ten"]}
+    cut = {r["doc_id"]: r["text"].split() for r in corpus_pipeline.cut_repeats(spark, docs.withColumn("n_chars", F.length("text").cast("long")), "").collect()}
+    assert cut == got
+
+
+def test_repeated_words_match_brute_force(spark):
+    words = {i: np.random.default_rng(i).choice(["x", "yy", "zzz"], 40).tolist() for i in range(60)}
+    rows = [(i, " ".join(w)) for i, w in words.items()]
+    seen = Counter(tuple(w[k:k + 8]) for w in words.values() for k in range(33))
+    want = {}
+    for i, w in words.items():
+        gone = {j for k in range(33) if seen[tuple(w[k:k + 8])] > 1 for j in range(k, k + 8)}
+        want[i] = [x for j, x in enumerate(w) if j not in gone]
+    got = {r["doc_id"]: bytes(r["kept_bytes"]).decode().split()
+           for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), words=8).collect()}
+    assert got == want and any(len(w) < 40 for w in want.values())
+
+
 def test_similar_documents_link(docs, none):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.similar_documents(docs).collect()}
     assert got[2][1] == got[3][1] == 1 and got[9] == (1, 8)
