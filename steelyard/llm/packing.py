@@ -16,7 +16,6 @@ ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -43,6 +42,7 @@ def encoder(path: str) -> Callable[[str], list[int]]:
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Tokenise documents, close each with ``end_id`` and cut those longer than ``capacity``.
 
+    ``ids`` holds a piece's token ids as little-endian 32-bit integers;
     ``part`` and ``place`` number the pieces of each length within the task
     that made them.
     """
@@ -57,12 +57,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int =
                 end = total % capacity or capacity
                 while start < total:
                     n = end - start
-                    out.append((doc_id, (start + capacity - 1) // capacity, start, n, zlib.crc32(ids[start:end]), part, seen[n]))
+                    out.append((doc_id, (start + capacity - 1) // capacity, start, n, ids[start:end].tobytes(), part, seen[n]))
                     seen[n] += 1
                     start, end = end, end + capacity
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"])
+            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids", "part", "place"])
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long")
+        run, "doc_id long, piece int, start long, length long, ids binary, part int, place long")
 
 
 def fullest(counts: np.ndarray, room: int) -> dict[int, int]:
@@ -120,7 +120,8 @@ def bin_patterns(counts: dict[int, int], capacity: int) -> pd.DataFrame:
 def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> DataFrame:
     """Give every piece of every document its sequence and its place in it.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    Returns doc_id, piece, start, length, ids, sequence_id and offset. The ids of
+    a sequence's pieces, joined in order of their offsets, are its tokens.
     """
     pieces = written(token_pieces(docs, ranks_path, capacity), "token_pieces")
     made = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
@@ -143,10 +144,11 @@ def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> DataFrame:
                 offsets[at] = found[:, 2] + nth % found[:, 1] * n
             yield rows.assign(sequence_id=bins, offset=offsets, doc_id=rows["doc_id"].astype("Int64"))
     return (pieces.join(starts, ["part", "length"])
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "place", "earlier")
-            .mapInPandas(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"))
+            .select("doc_id", "piece", "start", "length", "ids", "place", "earlier")
+            .mapInPandas(place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"))
 
 
 def packed_documents(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
-    """All documents of ``root`` packed into sequences of at most 2048 tokens."""
-    return pack(documents(spark, root), ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Where all documents of ``root`` lie in sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    packed = pack(documents(spark, root), ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -127,6 +127,16 @@ def test_packing_fills_sequences_without_gaps(docs, none):
     assert packing.pack(none, f"{TOKENIZERS}/byte_bpe_50k.tiktoken").count() == 0
 
 
+def test_packed_sequences_hold_the_tokens(spark, docs):
+    path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
+    known = docs.filter("doc_id IS NOT NULL")
+    got = corpus_pipeline.pack_sequences(spark, known, "").toPandas().sort_values(["doc_id", "start"])
+    assert (got["ids"].map(len) == 4 * got["length"]).all()
+    ids = got.groupby("doc_id")["ids"].agg(b"".join)
+    assert {i: np.frombuffer(b, dtype="<u4").tolist() for i, b in ids.items()} == {
+        i: [*packing.encoder(path)(t or ""), 0] for i, t in TEXTS if i is not None}
+
+
 def test_both_encoders_match_their_libraries(docs):
     import tiktoken
     from tokenizers import Tokenizer
