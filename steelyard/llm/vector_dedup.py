@@ -2,9 +2,9 @@
 
 Equal vectors are folded into one first. Coarse centroids, learned on a bounded
 sample, deal the rest into inverted lists; residuals are coded per subspace. A
-vector probes every list whose boundary lies within ``reach`` of it, so close
-pairs on two sides of a boundary meet, and only lists numbered after its own,
-so each pair meets once. Table lookups give its distance to the coded vectors;
+vector probes every list whose boundary is no farther from it than a linked
+vector can be, so all close pairs on two sides of a boundary meet, and only
+lists numbered after its own, so each pair meets once. Table lookups give its distance to the coded vectors;
 with the coding error added, no close vector is dropped, and what is left is
 decided by exact cosine. Lists are cut into cells of bounded size, and a cell
 returns one row per linked vector (its number of links and the smallest vector
@@ -84,8 +84,7 @@ class Quantiser:
         return np.nonzero(squared <= (distance + np.sqrt(error) + 1e-4) ** 2)
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.95, sample: int = 8192, reach: float = 0.2,
-                    subspaces: int = 16) -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = 0.95, sample: int = 8192, subspaces: int = 16) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``.
 
     Returns vec_id, n_links, component_id and kept for every distinct row.
@@ -105,7 +104,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, sample: int = 8192
 
     def probe(batches):
         for batch in batches:
-            own, near = shared.value.probes(unit(matrix(batch["embedding"])), reach)
+            own, near = shared.value.probes(unit(matrix(batch["embedding"])), distance + 1e-6)
             yield pd.DataFrame({"first_id": batch["first_id"], "copies": batch["copies"], "embedding": batch["embedding"],
                                 "own": own, "lists": [np.flatnonzero(n) for n in near]})
     probed = written(classes.select("first_id", "copies", "embedding").mapInPandas(

@@ -119,6 +119,16 @@ def test_vector_links_match_brute_force(vectors):
     assert vector_dedup.near_duplicates(vectors.limit(0)).count() == 0
 
 
+def test_vector_links_across_lists_match_brute_force(spark):
+    # Made up: enough directions for four lists, close enough together that many links cross a boundary.
+    rows = np.random.default_rng(9).normal(size=(4200, 4)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    units = unit_rows(vectors.withColumn("vec_id", F.col("vec_id") - 4200))
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    got = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicates(vectors).collect()}
+    assert [got[i] for i in range(4200)] == links.tolist()
+
+
 def test_packing_fills_sequences_without_gaps(docs, none):
     got = packing.pack(docs, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", 512).toPandas().sort_values(["sequence_id", "offset"])
     ends = got.groupby("sequence_id")["length"].cumsum()
