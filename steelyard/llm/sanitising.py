@@ -1,15 +1,17 @@
 """Personal data: exact patterns, and terms that give protected values away.
 
 Patterns find emails, IP addresses, card numbers and phone numbers. The values
-found are the protected entities. Around each of their mentions lies a context
-of a few words; over all contexts of the corpus, the pointwise mutual
-information between a term and an entity, relative to the entity's own
-information, says how much of it the term discloses. Terms above the threshold
-are removed within the contexts of the entity they disclose, and the entities
-themselves are generalised to their kind. All of it is DataFrame expressions.
+found are the protected entities. Over all documents of the corpus, the
+pointwise mutual information between a term and an entity, relative to the
+entity's own information, says how much of it the term discloses. A pair seen
+in few documents can reach a high share by chance, so there the term must also
+point to the entity in at least half of its documents. Every occurrence of a
+disclosing term is removed in the documents that hold the entity, and the
+entities themselves are generalised to their kind. All of it is DataFrame
+expressions.
 
 Defined results: a null text has no spans and stays null when sanitised; copies
-are treated alike; rows with a null doc_id are kept; other columns are kept; an
+are treated alike and count once; rows with a null doc_id are kept; other columns are kept; an
 empty table gives an empty result. Positions count characters (code points)
 from 0, ends are exclusive.
 """
@@ -32,7 +34,7 @@ PATTERNS = {
 }
 #: What a text must hold before a pattern is tried on it.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]"}
-WORDS = 6
+LETTER = r"[\p{L}\p{M}]"
 
 
 def digits(value: Column) -> Column:
@@ -56,22 +58,26 @@ def is_valid(kind: str, value: Column) -> Column:
     return n.between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def matches(text: Column, kind: str) -> Column:
-    """Matches of one kind as an array of (kind, start, end, value), in order.
+def places(text: Column, pattern: Column) -> Column:
+    """Matches of a pattern as an array of (start, end, value), in order.
 
     Splitting by the pattern gives the text between matches, so positions are
     running sums of lengths.
     """
-    pattern = F.lit(PATTERNS[kind])
-    parts = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"), F.split(text, PATTERNS[kind], -1).alias("before"))
+    parts = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"), F.split(text, pattern, -1).alias("before"))
     empty = F.array().cast("array<struct<start:int,value:string>>")
     placed = F.aggregate(
         F.filter(parts, lambda p: p["value"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("found")),
         lambda a, p: F.struct((a["at"] + F.length(p["before"]) + F.length(p["value"])).alias("at"),
                               F.concat(a["found"], F.array(F.struct((a["at"] + F.length(p["before"])).alias("start"), p["value"].alias("value")))).alias("found")),
         lambda a: a["found"])
-    return F.transform(F.filter(placed, lambda m: is_valid(kind, m["value"])), lambda m: F.struct(
-        F.lit(kind).alias("kind"), m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value")))
+    return F.transform(placed, lambda m: F.struct(m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value")))
+
+
+def matches(text: Column, kind: str) -> Column:
+    """Valid matches of one kind as an array of (kind, start, end, value), in order."""
+    return F.transform(F.filter(places(text, F.lit(PATTERNS[kind])), lambda m: is_valid(kind, m["value"])), lambda m: F.struct(
+        F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value")))
 
 
 def with_entities(docs: DataFrame) -> DataFrame:
@@ -81,59 +87,57 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return docs.withColumn("entities", F.concat(*found))
 
 
-def contexts(found: DataFrame, key: str) -> DataFrame:
-    """Terms near every entity: columns ``key``, entity, context, term, start, end.
+def disclosing_terms(found: DataFrame, share: float = 0.5, support: int = 3) -> DataFrame:
+    """The words of each document that disclose one of its entities: columns _row and words.
 
-    A context holds up to ``WORDS`` words of letters before and after the
-    mention, on the mention's side of a line break.
+    A term discloses an entity if it gives at least ``share`` of the entity's
+    information: log of how much likelier the entity is in documents with the
+    term than in any, by the log of how rare the entity is. Pairs that fewer than
+    ``support`` different documents hold count only if the entity is in at least
+    half of the term's documents. Terms are words of letters in any case.
     """
-    rows = found.select(key, "text", F.explode("entities").alias("e")).withColumn("entity", F.xxhash64("e.kind", "e.value"))
-    reach = 15 * WORDS
-    before = F.substring("text", F.greatest(F.col("e.start") - reach, F.lit(0)) + 1, F.least(F.col("e.start"), F.lit(reach)))
-    before = F.regexp_extract(before, rf"(?:[^\s]+[ \t]+){{0,{WORDS}}}$", 0)
-    after = F.regexp_extract(F.substring("text", F.col("e.end") + 1, F.lit(reach)), rf"^(?:[^\s]*[ \t]+[^\s]+){{0,{WORDS}}}", 0)
-    word = r"\p{L}[\p{L}'-]*"
-    sides = F.array(F.struct((F.col("e.start") - F.length(before)).alias("at"), before.alias("side")),
-                    F.struct(F.col("e.end").alias("at"), after.alias("side")))
-    sided = rows.select(key, "entity", F.xxhash64(before, after).alias("context"), F.explode(sides).alias("s")).select(
-        key, "entity", "context", "s.at", F.arrays_zip(F.regexp_extract_all("s.side", F.lit(word), F.lit(0)).alias("term"),
-                                            F.split("s.side", word, -1).alias("gap")).alias("parts"))
-    placed = sided.select(key, "entity", "context", "at", "parts", F.posexplode("parts").alias("i", "p")).filter("p.term IS NOT NULL")
-    start = F.col("at") + F.aggregate(F.slice("parts", F.lit(1), F.col("i")), F.lit(0), lambda a, p: a + F.length(p["gap"]) + F.length(p["term"])) \
-        + F.length("p.gap")
-    return placed.select(key, "entity", "context", F.lower("p.term").alias("term"), start.alias("start"), (start + F.length("p.term")).alias("end"))
-
-
-def disclosing_terms(near: DataFrame, share: float = 0.5, support: int = 3) -> DataFrame:
-    """Pairs of entity and term where the term discloses at least ``share`` of the entity's information.
-
-    Information is measured over contexts: log of how much likelier the entity
-    is beside the term than anywhere, by the log of how rare the entity is. Equal
-    contexts, as copies have them, count once; a pair must occur in at least
-    ``support`` different ones.
-    """
-    pairs = written(near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("both")), "term_pairs")
-    total = pairs.agg(F.sum("both")).first()[0] or 0
-    entities = written(pairs.groupBy("entity").agg(F.sum("both").alias("of_entity")), "entity_counts")
-    terms = written(pairs.groupBy("term").agg(F.sum("both").alias("of_term")), "term_counts")
-    shown = F.log(F.col("both") * F.lit(float(total)) / (F.col("of_entity") * F.col("of_term")))
-    return (pairs.filter(F.col("both") >= support).join(entities, "entity").join(terms, "term")
-            .filter(shown >= share * F.log(F.lit(float(total)) / F.col("of_entity"))).select("entity", "term"))
+    keys = found.select("_row", F.xxhash64("text").alias("text_key"))
+    copied = written(keys.groupBy("text_key").agg(F.min("_row").alias("first"), F.count("*").alias("n")).filter("n > 1"), "copied_texts")
+    later = written(keys.join(copied, "text_key").filter("_row > first").select("_row"), "later_copies")
+    total = float(found.count() - later.count())
+    word = F.lit(LETTER + "+")
+    terms = found.join(later, "_row", "left_anti").select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), word, F.lit(0)))).alias("term"))
+    terms = terms.groupBy(F.xxhash64("term").alias("term")).agg(F.count("*").alias("of_term"))
+
+    holders = found.filter("size(entities) > 0")
+    held = written(holders.select("_row", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(
+        F.transform("entities", lambda e: F.xxhash64(e["kind"], e["value"])))).alias("entity")), "held_entities")
+    entities = written(held.join(later, "_row", "left_anti").groupBy("entity").agg(F.count("*").alias("of_entity")), "entity_counts")
+    # What a term says of entities that only one text holds is the same for all of them, so they count as one.
+    held = written(held.join(entities, "entity").select(
+        "_row", "of_entity", F.when(F.col("of_entity") == 1, F.col("text_key")).otherwise(F.col("entity")).alias("entity")).distinct(), "entities_of_documents")
+
+    # No term in more documents than this can disclose an entity that is in ``of_entity``.
+    most = F.col("of_entity") * F.greatest(F.lit(2.0), F.pow(total / F.col("of_entity"), F.lit(1 - share)))
+    widest = entities.agg(F.max(most)).first()[0] or 0.0
+    terms = written(terms.filter(F.col("of_term") <= widest), "term_counts")
+    words = written(holders.select("_row", F.explode(F.array_distinct(F.regexp_extract_all("text", word, F.lit(0)))).alias("word"))
+                    .withColumn("term", F.xxhash64(F.lower("word"))), "words")
+    words = written(words.join(terms, "term"), "rare_words")
+    near = written(words.join(held, "_row").filter(F.col("of_term") <= most), "terms_beside_entities")
+    pairs = near.join(later, "_row", "left_anti").select("_row", "entity", "term", "of_entity", "of_term").distinct().groupBy("entity", "term").agg(
+        F.count("*").alias("both"), F.first("of_entity").alias("of_entity"), F.first("of_term").alias("of_term"))
+    own = F.log(F.lit(total) / F.col("of_entity"))
+    shown = F.log(F.col("both") * F.lit(total) / (F.col("of_entity") * F.col("of_term")))
+    telling = written(pairs.filter((own > 0) & (shown >= share * own) & ((F.col("both") >= support) | (2 * F.col("both") >= F.col("of_term"))))
+                      .select("entity", "term"), "telling_pairs")
+    return near.join(telling, ["entity", "term"]).groupBy("_row").agg(F.collect_set("word").alias("words"))
 
 
 def find_personal_data(docs: DataFrame, share: float = 0.5, support: int = 3) -> DataFrame:
-    """Add ``entities`` and ``terms`` (spans of disclosing terms, in order) to documents.
-
-    Returns the documents with those two columns; documents without an entity
-    take no part in the joins.
-    """
-    found = written(with_entities(docs).withColumn("_row", F.expr("uuid()")), "entities")
-    near = written(contexts(found.filter("size(entities) > 0"), "_row"), "contexts")
-    telling = written(disclosing_terms(near, share, support), "disclosing_terms")
-    spans = near.join(telling, ["entity", "term"]).groupBy("_row").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
+    """Add ``entities`` and ``terms`` (spans of disclosing terms outside entities, in order) to documents."""
+    found = written(with_entities(docs).withColumn("_row", F.monotonically_increasing_id()), "entities")
+    telling = written(disclosing_terms(found, share, support), "disclosing_terms")
+    pattern = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{LETTER})"))
+    outside = F.filter(places(F.col("text"), pattern), lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    spans = F.transform(outside, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return found.join(written(spans, "term_spans"), "_row", "left").withColumn("terms", F.coalesce("terms", none)).drop("_row")
+    return found.join(telling, "_row", "left").withColumn("terms", F.when(F.col("words").isNotNull(), spans).otherwise(none)).drop("_row", "words")
 
 
 def sanitise(docs: DataFrame, share: float = 0.5, support: int = 3) -> DataFrame:

@@ -195,6 +195,16 @@ def test_terms_that_disclose_an_entity_are_found(spark):
     assert all("Zelda" in {r["text"][t["start"]:t["end"]] for t in r["terms"]} for r in got)
 
 
+def test_terms_of_rare_values_are_removed_everywhere(spark):
+    # Made up: a name far from an address that occurs once, in another line and again at the end; another name has no address.
+    rows = [(i, f"{text(i, 40)} plain words") for i in range(60)]
+    rows += [(100, f"Zelda's plain report\n{text(100, 40)}\nwrite to zelda@post.org\n{text(101, 40)} plain ZELDA"), (101, "Yorick plain words")]
+    rows += [(102, rows[60][1])]
+    clean = {r["doc_id"]: r["text"] for r in sanitising.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "zelda" not in clean[100].lower() and "[EMAIL]" in clean[100] and clean[100].count("plain") == 2
+    assert clean[102] == clean[100] and clean[101] == "Yorick plain words" and clean[5] == rows[5][1]
+
+
 def test_classifiers_separate_held_out_texts(spark):
     # Made-up texts: insults mark toxic ones, endless repetition marks poor ones.
     rows, labels = [], []
