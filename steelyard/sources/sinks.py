@@ -7,6 +7,8 @@ import json
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from steelyard.session import run_folder
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a snapshot table to a new location (never in place)."""
@@ -46,3 +48,14 @@ def write_marker(spark: SparkSession, folder: str, applied_seq: int | None, gen:
     value = json.dumps({"n": n, "applied_seq": applied_seq, "seen_until": seen_until, "gen": gen, "sources": sources})
     spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("errorifexists") \
         .text(f"{folder}/_applied/m-{n:08d}")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table into the shared checkpoint folder and read it back.
+
+    Everything derived from the result starts from the files, so the work
+    behind them is done once, also when an executor is lost.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
