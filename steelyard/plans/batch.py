@@ -496,8 +496,8 @@ def stream_job_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
-    from steelyard.streaming import jobs as streams
-    return streams.stream_stock_ledger(spark, root, _stream_out(spark, "stream_stock_ledger"))
+    from steelyard.streaming import stock_ledger
+    return stock_ledger.stream_stock_ledger(spark, root, _stream_out(spark, "stream_stock_ledger"))
 
 
 def stream_job_state(spark: SparkSession, root: str) -> DataFrame:
