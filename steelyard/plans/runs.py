@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from steelyard.operators import access, billing, costing, feeds, payables, quality, staff, stock, workflow
 from steelyard.session import run_folder
-from steelyard.sources.sinks import read_marker, write_marker, write_table
+from steelyard.sources.sinks import read_marker, saved, write_marker, write_table
 from steelyard.sources.tables import Tables
 
 
@@ -251,22 +251,15 @@ def staff_roster_run(spark: SparkSession, root: str, out: str | None = None) ->
     reg = staff.onboard_businesses(inp.commands("register_business"))
     owners = reg["users"]
     owner_seq = reg["owners_with_seq"].select("id", "seq")
-    users1 = users.unionByName(owners)
-    mem = staff.onboard_members(inp.commands("create_team_member"), users1, owner_seq)
-    members = mem["members"].select(F.col("user_id").alias("id"), "business_id", "full_name", "role", "email", "phone",
-                                    "is_active", "location", "id_number",
-                                    F.lit(None).cast("string").alias("profile_photo_path"), "created_at")
-    users2 = users1.unionByName(members).checkpoint(eager=True)
-    born = owner_seq.unionByName(mem["members"].select(F.col("user_id").alias("id"), "seq"))
-    upd = staff.update_members(inp.commands("update_team_member"), users2, jobs, born)
-    users3, jobs3 = upd["users"].checkpoint(eager=True), upd["jobs"].checkpoint(eager=True)
-    rem = staff.deactivate_members(inp.commands("remove_team_member"), users3, jobs3, born)
+    roster = staff.change_roster(inp.commands("create_team_member"), inp.commands("update_team_member"), users.unionByName(owners), jobs, owner_seq)
+    born = owner_seq.unionByName(roster["born"])
+    rem = staff.deactivate_members(inp.commands("remove_team_member"), saved(roster["users"], "roster"), saved(roster["jobs"], "roster_jobs"), born)
     ph = staff.set_profile_photos(inp.commands("set_my_profile_photo"), rem["users"], born)
     users_out = (rem["users"].join(ph["photos"].select(F.col("user_id").alias("id"), F.col("profile_photo_path").alias("_p")),
                                    "id", "left")
                  .withColumn("profile_photo_path", F.coalesce("_p", "profile_photo_path")).drop("_p"))
     verdicts = reduce(lambda a, b: a.unionByName(b), [
-        x.verdicts.select("cmd_id", "seq", "command", "reason", "accepted") for x in (reg, mem, upd, rem, ph)])
+        x.verdicts.select("cmd_id", "seq", "command", "reason", "accepted") for x in (reg, roster, rem, ph)])
     _finish(inp, {"users": users_out, "jobs": rem["jobs"]}, verdicts, {"businesses": reg["businesses"]})
     u = spark.read.parquet(f"{inp.gen}/users")
     j = spark.read.parquet(f"{inp.gen}/jobs")
