@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from steelyard.functions.columns import is_blank, trim_spaces
 from steelyard.sources.schemas import JOB_STATUSES, ROLES, STAGES
+from steelyard.sources.sinks import saved
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -117,18 +118,31 @@ FOREIGN_KEYS = [
 ]
 
 
+def reference_rows(tables: dict[str, DataFrame], keys: list[tuple[str, str, str]]) -> DataFrame:
+    """Every non-NULL foreign key value as a row: table_name, row_id, column_name, parent, value.
+
+    Each child table is scanned once, however many keys it has.
+    """
+    out = []
+    for child in dict.fromkeys(k[0] for k in keys if k[0] in tables):
+        values = F.array(*[F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"), F.col(column).alias("value"))
+                           for name, column, parent in keys if name == child])
+        out.append(tables[child].select(F.lit(child).alias("table_name"), F.col("id").alias("row_id"), F.explode(values).alias("r"))
+                   .select("table_name", "row_id", "r.*").filter("value IS NOT NULL"))
+    return _union(out)
+
+
+def row_ids(tables: dict[str, DataFrame]) -> DataFrame:
+    """The ids of several tables: parent (the table's name), value."""
+    return _union([df.select(F.lit(name).alias("parent"), F.col("id").alias("value")) for name, df in tables.items()])
+
+
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL foreign keys without a parent row."""
-    out = []
-    for child, col, parent in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        parents = tables[parent].select(F.col("id").alias("missing_value")).distinct()
-        out.append(tables[child].filter(F.col(col).isNotNull())
-                   .select(F.lit(child).alias("table_name"), F.col("id").alias("row_id"),
-                           F.lit(col).alias("column_name"), F.col(col).alias("missing_value"))
-                   .join(parents, "missing_value", "left_anti"))
-    return _union(out).select("table_name", "row_id", "column_name", "missing_value").distinct()
+    keys = [k for k in FOREIGN_KEYS if k[0] in tables and k[2] in tables]
+    parents = row_ids({k[2]: tables[k[2]] for k in keys})
+    return (reference_rows(tables, keys).join(parents, ["parent", "value"], "left_anti")
+            .select("table_name", "row_id", "column_name", F.col("value").alias("missing_value")).distinct())
 
 
 def tenant_reference_audit(jobs: DataFrame, customers: DataFrame, users: DataFrame,
@@ -197,6 +211,78 @@ def cascade_delete(jobs: DataFrame, children: dict[str, DataFrame],
     return _union(deleted).distinct(), kept
 
 
+#: Keys whose rows go with their parent when it is deleted, parents first: (child table, column, parent table).
+CASCADES = [(t, "business_id", "businesses") for t in (
+    "jobs", "users", "customers", "suppliers", "inventory_items", "purchase_orders", *JOB_CHILDREN, "job_posts", "approval_requests")] + [
+    (t, "job_id", "jobs") for t in (*JOB_CHILDREN, "job_posts", "approval_requests")] + [
+    ("purchase_order_items", "purchase_order_id", "purchase_orders")]
+#: References that neither block a deletion nor follow it.
+LOOSE_KEYS = [k for k in FOREIGN_KEYS if k[1] != "job_id"] + [
+    ("job_posts", "user_id", "users"), ("approval_requests", "requested_by", "users"), ("approval_requests", "reviewed_by", "users"),
+    ("purchase_orders", "supplier_id", "suppliers"), ("purchase_orders", "created_by", "users"),
+    ("purchase_order_items", "inventory_item_id", "inventory_items")]
+
+
+def delete_with_dependants(tables: dict[str, DataFrame], named: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """Delete named rows and everything that belongs to them, over all levels of the key graph.
+
+    ``named`` gives ids (column ``id``) per table; ``businesses`` may be named
+    without being a table. Returns the deleted rows as (table_name, row_id), the
+    tables without them, and what still refers to a deleted row.
+    """
+    doomed = {"businesses": named["businesses"].select("id").distinct()} if "businesses" in named else {}
+    gone, kept = [], {}
+    # Parents come first in CASCADES, so their deleted rows are known when a child table is looked at.
+    for name in dict.fromkeys(k[0] for k in CASCADES):
+        if name not in tables:
+            continue
+        rows, hit = tables[name], F.lit(False)
+        links = [(column, doomed[parent]) for child, column, parent in CASCADES if child == name and parent in doomed]
+        if name in named:
+            links.append(("id", named[name].select("id").distinct()))
+        for i, (column, ids) in enumerate(links):
+            rows = rows.join(ids.select(F.col("id").alias(column), F.lit(True).alias(f"_hit{i}")), column, "left")
+            hit = hit | F.coalesce(F.col(f"_hit{i}"), F.lit(False))
+        marked = saved(rows.select(*tables[name].columns, hit.alias("_deleted")), f"marked_{name}")
+        kept[name] = marked.filter("NOT _deleted").drop("_deleted")
+        doomed[name] = marked.filter("_deleted").select("id").distinct()
+        gone.append(doomed[name].select(F.lit(name).alias("table_name"), F.col("id").alias("row_id")))
+    left = reference_rows(kept, [k for k in LOOSE_KEYS if k[0] in kept and k[2] in doomed]).join(
+        row_ids({n: df for n, df in doomed.items() if n in kept}), ["parent", "value"], "left_semi")
+    return _union(gone), kept, left.select("table_name", "row_id", "column_name", F.col("value").alias("missing_value"))
+
+
+def replay_changes(changes: DataFrame, *tables: str) -> DataFrame:
+    """The rows that a feed of row images leaves: table_name, id and the columns of the latest image.
+
+    The latest change of a row is the one with the greatest ts, then the
+    greatest change_id; a row whose latest change has no image after it is gone.
+    """
+    image = F.coalesce("after", "before")
+    latest = (changes.filter(F.col("table_name").isin(*tables)).groupBy("table_name", image["id"].alias("id"))
+              .agg(F.max_by(F.struct("after"), F.struct("ts", "change_id")).alias("last")))
+    columns = [f.name for f in changes.schema["after"].dataType if f.name != "id"]
+    return latest.filter("last.after IS NOT NULL").select("table_name", "id", *[F.col(f"last.after.{c}") for c in columns])
+
+
+def production_tenant_audit(changes: DataFrame, jobs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Checklists, NCRs and stock moves, rebuilt from a change feed, that refer to a row of another tenant or to none.
+
+    Ids compare exactly, and a missing id or tenant matches nothing.
+    """
+    rows = replay_changes(changes, "stage_checklists", "ncrs", "inventory_moves")
+    move = F.col("table_name") == "inventory_moves"
+    wanted = F.array_compact(F.array(
+        F.when(~move | F.col("job_id").isNotNull(), F.struct(F.lit("job_tenant").alias("rule"), F.lit("jobs").alias("parent"), F.col("job_id").alias("value"))),
+        F.when(F.col("table_name") == "stage_checklists", F.struct(F.lit("team_member").alias("rule"), F.lit("users").alias("parent"), F.col("technician_id").alias("value"))),
+        F.when(move, F.struct(F.lit("item_tenant").alias("rule"), F.lit("inventory_items").alias("parent"), F.col("item_id").alias("value")))))
+    parents = _union([df.select(F.lit(name).alias("parent"), F.col("id").alias("value"), "business_id").distinct()
+                      for name, df in (("jobs", jobs), ("users", users), ("inventory_items", items))])
+    return (rows.select("table_name", F.col("id").alias("row_id"), "business_id", F.explode(wanted).alias("w"))
+            .select("table_name", "row_id", "business_id", "w.*").join(parents, ["parent", "value", "business_id"], "left_anti")
+            .select("table_name", "row_id", "rule").distinct())
+
+
 def keyed_upsert(changes: DataFrame, key: list[str], order: list[str],
                  rules: dict[str, str]) -> DataFrame:
     """Merge change rows into one row per key with a rule per column.
@@ -371,3 +457,21 @@ select distinct * from (
   union all select 'technician_payments', id from technician_payments where job_id in (select id from d)
   union all select 'material_requests', id from material_requests where job_id in (select id from d))
 """
+
+
+# Rows rebuilt from the change feed whose job, item or team member is missing or of another tenant, in SQL.
+PRODUCTION_TENANT_AUDIT_SQL = """
+with last as (
+  select table_name, coalesce("after", "before").id id, arg_max({'a': "after"}, {'t': ts, 'c': change_id}).a a
+  from row_changes where table_name in ('stage_checklists', 'ncrs', 'inventory_moves') group by all),
+r as (select table_name, a.* from last where a is not null)
+select distinct table_name, id row_id, 'job_tenant' rule from r
+where (table_name <> 'inventory_moves' or job_id is not null)
+  and not exists (select 1 from jobs j where j.id = r.job_id and j.business_id = r.business_id)
+union
+select table_name, id, 'team_member' from r where table_name = 'stage_checklists'
+  and not exists (select 1 from users u where u.id = r.technician_id and u.business_id = r.business_id)
+union
+select table_name, id, 'item_tenant' from r where table_name = 'inventory_moves'
+  and not exists (select 1 from inventory_items i where i.id = r.item_id and i.business_id = r.business_id)
+"""

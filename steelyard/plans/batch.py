@@ -532,3 +532,26 @@ def overdue_jobs(spark: SparkSession, root: str) -> DataFrame:
 def technician_workload(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.technician_workload(t.users, t.jobs, t.material_requests, t.technician_payments)
+
+
+def job_margins(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.job_margins(t.jobs, t.invoices, t.technician_payments, costing.price_jobs(t.job_costing, t.job_material_items))
+
+
+def approval_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approval_backlog(Tables(spark, root).table("approval_requests"))
+
+
+def rework_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.rework_breakdown(t.jobs, t.table("approval_requests"))
+
+
+def work_in_progress_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.work_in_progress_daily(Tables(spark, root).jobs)
+
+
+def production_tenant_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.production_tenant_audit(t.table("row_changes"), t.jobs, t.users, t.inventory_items)
