@@ -18,6 +18,7 @@ from steelyard.operators.commands import (Batch, can_manage, first_failure, with
                                           with_job)
 from steelyard.sources.schemas import MARGIN as T_MARGIN
 from steelyard.sources.schemas import MONEY2, NUM, PRICE, QTY3
+from steelyard.sources.sinks import saved
 from steelyard.sources.tables import latest_per
 
 COST_ARGS = ("materials", "labor", "overhead", "margin")
@@ -215,7 +216,7 @@ def create_jobs(cmds: DataFrame, users: DataFrame, customers: DataFrame, itemise
     """
     judged = _create(cmds, users, customers, itemised).drop("v")
     if checkpoint:
-        judged = judged.checkpoint(eager=True)
+        judged = saved(judged, "judged_costing")
     verdicts = judged.select(
         "cmd_id", "seq", "command", "reason", F.col("reason").isNull().alias("accepted"),
         F.when(F.col("reason").isNull(), F.col("cmd_id")).alias("job_id"),
@@ -269,7 +270,7 @@ def recost_jobs(cmds: DataFrame, users: DataFrame, jobs: DataFrame, costing: Dat
     """Apply save_job_costing commands; the last accepted command per job decides its state."""
     judged = judge_recost(cmds, users, jobs)
     if checkpoint:
-        judged = judged.checkpoint(eager=True)
+        judged = saved(judged, "judged_costing")
     ok = judged.filter(F.col("reason").isNull())
     last = latest_per(ok, "job_id", [F.col("seq").desc()])
     final = (judged.select("job_id", "old_quoted_price").distinct()

@@ -151,14 +151,14 @@ def price_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 def create_jobs_flat(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    b = costing.create_jobs(t.commands("create_job"), t.users, t.customers, itemised=False)
+    b = costing.create_jobs(t.commands("create_job"), t.users, t.customers, itemised=False, checkpoint=True)
     b = stored_batch(spark, "create_jobs_flat", out, b)
     return b.verdicts.select("cmd_id", "accepted", "job_id", "business_id", "status", "product_type", "quoted_price")
 
 
 def create_jobs_itemised(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    b = costing.create_jobs(t.commands("create_job_itemised"), t.users, t.customers, itemised=True)
+    b = costing.create_jobs(t.commands("create_job_itemised"), t.users, t.customers, itemised=True, checkpoint=True)
     b = stored_batch(spark, "create_jobs_itemised", out, b)
     return b.verdicts.select("cmd_id", "accepted", "job_id", "business_id", "n_lines", "quoted_price")
 
@@ -166,7 +166,7 @@ def create_jobs_itemised(spark: SparkSession, root: str, out: str | None = None)
 def recost_jobs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     b = costing.recost_jobs(t.commands("save_job_costing"), t.users, t.jobs, t.job_costing,
-                            t.job_material_items)
+                            t.job_material_items, checkpoint=True)
     b = stored_batch(spark, "recost_jobs", out, b)
     return b.verdicts.select("cmd_id", "job_id", "accepted", "selling_price", "final_quoted_price")
 
