@@ -283,10 +283,11 @@ def create_purchase_orders(spark: SparkSession, root: str, out: str | None = Non
                                        "total", "status")
 
 
-def receive_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+def receive_purchase_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return stock.receive_purchase_orders(t.commands("receive_purchase_order"), t.commands("create_purchase_order"),
-                                         t.users, t.suppliers, t.inventory_items)
+    b = stock.receive_purchase_orders(t.commands("receive_purchase_order"), t.commands("create_purchase_order"),
+                                      t.users, t.suppliers, t.inventory_items)
+    return stored_batch(spark, "receive_purchase_orders", out, b)["received"]
 
 
 def request_materials(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -295,10 +296,11 @@ def request_materials(spark: SparkSession, root: str, out: str | None = None) ->
     return stored(spark, "request_materials", out, {"material_requests": result})["material_requests"]
 
 
-def review_material_requests(spark: SparkSession, root: str) -> DataFrame:
+def review_material_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return stock.review_material_requests(t.commands("review_material_request"), t.commands("request_job_material"),
-                                          t.users, t.inventory_items, t.material_requests, t.jobs)
+    b = stock.review_material_requests(t.commands("review_material_request"), t.commands("request_job_material"),
+                                       t.users, t.inventory_items, t.material_requests, t.jobs)
+    return stored_batch(spark, "review_material_requests", out, b)["reviewed"]
 
 
 def open_job_list(spark: SparkSession, root: str) -> DataFrame:

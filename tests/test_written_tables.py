@@ -26,6 +26,8 @@ TABLES = {
     "create_purchase_orders": ["verdicts", "purchase_orders", "purchase_order_items"],
     "apply_stock_moves": ["verdicts", "inventory_items", "inventory_moves"],
     "request_materials": ["material_requests"],
+    "receive_purchase_orders": ["verdicts", "purchase_orders", "inventory_items", "inventory_moves"],
+    "review_material_requests": ["verdicts", "material_requests", "inventory_items", "inventory_moves"],
     "onboard_businesses": ["verdicts", "businesses", "users"],
     "onboard_members": ["verdicts", "users"],
     "deactivate_members": ["verdicts", "users", "jobs"],
@@ -34,7 +36,8 @@ TABLES = {
     "job_audit_events": ["job_audit_log"],
 }
 #: Tables that a job writes whole, so no row of the opening snapshot may be missing.
-WHOLE = {"advance_jobs": "jobs", "backfill_quoted_prices": "jobs", "apply_stock_moves": "inventory_items", "deactivate_members": "users",
+WHOLE = {"advance_jobs": "jobs", "backfill_quoted_prices": "jobs", "apply_stock_moves": "inventory_items", "approve_ncrs": "jobs",
+         "approve_stages": "jobs", "receive_purchase_orders": "inventory_items", "review_material_requests": "material_requests", "deactivate_members": "users",
          "set_profile_photos": "users"}
 
 
