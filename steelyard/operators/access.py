@@ -246,7 +246,7 @@ REQUEST_TABLES = ("job_stage_approval_requests", "ncr_approval_requests")
 ROLE_TABLES = {
     "customers": (OWNER, DELEGATE), "inventory_items": (OWNER, STORE), "inventory_moves": (OWNER, STORE), "suppliers": (OWNER, STORE),
     "purchase_orders": (OWNER, STORE), "supplier_documents": (OWNER, STORE, ACCOUNTANT), "accounting_entries": (OWNER, ACCOUNTANT),
-    "invoices": (OWNER, ACCOUNTANT),
+    "invoices": (OWNER, ACCOUNTANT), "complaints": (OWNER,), **{name: (OWNER,) for name in TECHNICIAN_TABLES},
 }
 
 

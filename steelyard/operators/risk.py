@@ -1,6 +1,6 @@
 """Rework risk: score open jobs by the chance they will be sent to rework.
 
-A naive Bayes model learned from past jobs: the label is whether an NCR of
+A naive Bayes model learned from finished jobs: the label is whether an NCR of
 the job was approved; the features are the job's product type, finish,
 technician and a size band of its material list. Each feature contributes
 the log-likelihood ratio of its value, estimated with Laplace smoothing from
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from steelyard.functions.columns import trim_spaces
 
 OPEN_STATUSES = ("quoted", "approved", "in_production", "qc", "rework")
+FINISHED_STATUSES = ("completed", "delivered")
 FEATURES = ("product_type", "finish", "technician_id", "size_band")
 
 
@@ -44,15 +45,17 @@ def rework_risk_scores(jobs: DataFrame, lines: DataFrame, reworked: DataFrame, a
     """
     f = job_features(jobs, lines)
     lab = reworked.select("job_id").distinct().withColumn("label", F.lit(1))
-    f = f.join(lab, "job_id", "left").withColumn("label", F.coalesce("label", F.lit(0)))
+    # Only finished jobs teach: an open one may still be sent to rework.
+    past = (f.filter(F.col("status").isin(*FINISHED_STATUSES)).join(lab, "job_id", "left")
+            .withColumn("label", F.coalesce("label", F.lit(0))))
     # Two class counts: a bounded, one-row aggregate brought to the driver as literals.
-    row = f.agg(F.sum("label").alias("pos"), F.count("*").alias("n")).first()
+    row = past.agg(F.sum("label").alias("pos"), F.count("*").alias("n")).first()
     pos, neg = int(row["pos"] or 0), int(row["n"] or 0) - int(row["pos"] or 0)
     prior = math.log(pos + alpha) - math.log(neg + alpha)
     s = f.filter(F.col("status").isin(*OPEN_STATUSES))
     contribs = []
     for feat in FEATURES:
-        counts = f.groupBy(feat).agg(F.sum("label").alias("_p"), F.sum(1 - F.col("label")).alias("_q"))
+        counts = past.groupBy(feat).agg(F.sum("label").alias("_p"), F.sum(1 - F.col("label")).alias("_q"))
         s = s.join(counts.withColumnRenamed("_p", f"_p_{feat}").withColumnRenamed("_q", f"_q_{feat}"), feat, "left")
         llr = (F.log(F.coalesce(F.col(f"_p_{feat}"), F.lit(0)) + alpha) - F.lit(math.log(pos + 2 * alpha))) - \
               (F.log(F.coalesce(F.col(f"_q_{feat}"), F.lit(0)) + alpha) - F.lit(math.log(neg + 2 * alpha)))

@@ -16,6 +16,7 @@ from steelyard.operators import (access, billing, costing, feeds, payables, qual
                                  workflow)
 from steelyard.operators.commands import Batch
 from steelyard.session import run_folder
+from steelyard.sources.buckets import merge_into_buckets, read_buckets
 from steelyard.sources.sinks import write_table
 from steelyard.sources.tables import Tables
 
@@ -135,8 +136,12 @@ def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def keyed_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    result = quality.merge_costing(Tables(spark, root).job_costing)
-    return stored(spark, "keyed_upsert", out, {"job_costing": result})["job_costing"]
+    """Merge costing rows into the bucketed snapshot in ``out``, a new one by default, and return it."""
+    folder = f"{out or run_folder(spark, 'keyed_upsert')}/job_costing"
+    changes = Tables(spark, root).job_costing
+    merge_into_buckets(changes, "job_id", folder, quality.merge_costing)
+    merged = read_buckets(spark, folder)
+    return quality.merge_costing(changes) if merged is None else merged.select(*quality.merge_costing(changes).columns)
 
 
 def explode_material_items(spark: SparkSession, root: str) -> DataFrame:

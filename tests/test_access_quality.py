@@ -1,6 +1,6 @@
 from steelyard.operators import access, costing, feeds, quality, staff
 from steelyard.sources.schemas import SCHEMAS
-from tests.helpers import STAFF, commands, rows, table
+from tests.helpers import STAFF, T0, commands, rows, table
 
 
 def test_staff_id_clashes_ignore_blanks_and_leading_spaces(spark):
@@ -106,3 +106,18 @@ def test_oversized_number_rejects_only_its_own_list(spark):
         {"command": "save_job_costing", "args": {"items": [{"description": "beam", "quantity": 500000000000, "unit_price": 2}]}},
         {"command": "save_job_costing", "args": {"items": [{"description": "bolt", "quantity": 2, "unit_price": 3}]}}])
     assert [r["cmd_id"] for r in costing.explode_material_items(cmds).collect()] == ["c001"]
+
+
+def test_direct_writes_follow_the_access_rules(spark):
+    users = table(spark, "users", STAFF)
+    jobs = table(spark, "jobs", [{"id": "j1", "business_id": "b1", "created_by": "del", "technician_id": "t1"}, {"id": "j2", "business_id": "b1", "created_by": "own"}])
+    image = lambda business="b1", job=None, by=None: ("r", business, job, None, by, None, None)
+    cases = [
+        ("owner, complaint without a job", "own", "complaints", image(), True), ("delegate, the same", "del", "complaints", image(), False),
+        ("delegate, own job", "del", "complaints", image(job="j1"), True), ("delegate, another's job", "del", "complaints", image(job="j2"), False),
+        ("owner, message without a job", "own", "job_messages", image(), True), ("technician, assigned job", "t1", "job_messages", image(job="j1"), True),
+        ("technician, another job", "t1", "job_messages", image(job="j2"), False), ("author of a request", "t1", "ncr_approval_requests", image(job="j2", by="t1"), True),
+        ("other tenant", "own2", "complaints", image(), False), ("quotes take no direct writes", "own", "technician_quotes", image(job="j1"), False)]
+    changes = spark.createDataFrame([(name, T0, actor, t, "insert", None, row) for name, actor, t, row, _ in cases], SCHEMAS["row_changes"])
+    got = dict(rows(access.authorize_changes(changes, users, jobs), "change_id", "allowed"))
+    assert got == {name: allowed for name, *_, allowed in cases}

@@ -7,6 +7,7 @@ import pandas as pd
 from steelyard.operators import risk
 from steelyard.plans import batch
 from steelyard.sources.tables import Tables
+from tests.helpers import table
 
 
 def test_lead_time_quantiles_lie_within_rank_bounds(spark, data_root):
@@ -49,12 +50,13 @@ def test_risk_scores_equal_a_pandas_naive_bayes(spark, small_dir):
     f = risk.job_features(t.jobs, t.job_material_items).toPandas()
     pos_jobs = {r["job_id"] for r in reworked.collect()}
     f["label"] = f.job_id.isin(pos_jobs).astype(int)
-    pos, neg = int(f.label.sum()), int(len(f) - f.label.sum())
+    past = f[f.status.isin(["completed", "delivered"])]
+    pos, neg = int(past.label.sum()), int(len(past) - past.label.sum())
     out = f[f.status.isin(risk.OPEN_STATUSES)].copy()
     logit = pd.Series(math.log(pos + 1) - math.log(neg + 1), index=out.index)
     for feat in risk.FEATURES:
-        key = f[feat].fillna("\0")
-        counts = f.assign(k=key).groupby("k").label.agg(["sum", "count"])
+        key = past[feat].fillna("\0")
+        counts = past.assign(k=key).groupby("k").label.agg(["sum", "count"])
         k = out[feat].fillna("\0")
         p = k.map(counts["sum"]).fillna(0)
         q = k.map(counts["count"] - counts["sum"]).fillna(0)
@@ -62,3 +64,13 @@ def test_risk_scores_equal_a_pandas_naive_bayes(spark, small_dir):
     expect = dict(zip(out.job_id, 1 / (1 + (-logit).map(math.exp))))
     assert set(got) == set(expect)
     assert all(abs(got[j] - expect[j]) < 1e-9 for j in expect)
+
+
+def test_open_jobs_do_not_teach(spark):
+    # Made up: doors are reworked whenever they are finished; the open ones have no verdict yet.
+    job = lambda i, product, status: {"id": f"{product}{i}", "business_id": "b1", "product_type": product, "status": status}
+    jobs = table(spark, "jobs", [job(i, p, "completed") for i in range(10) for p in ("door", "gate")] + [job(i, "door", "qc") for i in range(10, 60)]
+                 + [job(99, "gate", "qc")])
+    reworked = spark.createDataFrame([(f"door{i}",) for i in range(10)], "job_id string")
+    scores = {r["job_id"]: r["score"] for r in risk.rework_risk_scores(jobs, table(spark, "job_material_items", []), reworked).collect()}
+    assert len(scores) == 51 and scores["door10"] > 0.8 and scores["gate99"] < 0.2
