@@ -33,6 +33,8 @@ from steelyard.llm.texts import documents, slices, written
 PIECE_BYTES = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: One window of words in so many starts a new chunk; a chunk without one ends after the larger number.
 PERIOD, LONGEST_CHUNK = 16, 4096
+#: Parts of a language's phrases that are ranked before all of them.
+PARTS = 256
 #: Slots of 64 bits in the table of frequent phrases; at most 8 MB are broadcast.
 SLOTS = 1 << 19
 
@@ -134,7 +136,11 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
         F.sequence(F.lit(1), F.col("size") - s + 1), lambda i: F.array_join(F.slice(words, i, s), " "))))
     longer = counts.filter("size > 2").select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("within"))
     left = phrases.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("within") < covered * F.col("a"), F.lit(True)))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # Parts of a language are ranked first, so that one task never sees all its phrases.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    left = left.withColumn("rank", F.row_number().over(part)).filter(F.col("rank") <= keep)
+    best = Window.partitionBy("lang").orderBy(*order)
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("starts") * F.col("n")).alias("n"))
     return (left.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= keep).join(totals, "lang")
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
