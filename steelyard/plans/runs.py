@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steelyard.functions.columns import blank_to_null, jtext, trim_spaces
 from steelyard.operators import access, billing, costing, feeds, payables, quality, staff, stock, workflow
+from steelyard.operators.commands import with_args
 from steelyard.session import run_folder
 from steelyard.sources.sinks import read_marker, saved, write_marker, write_table
 from steelyard.sources.tables import Tables
@@ -39,6 +41,10 @@ class RunInputs:
             return self.spark.read.parquet(f"{self.marker['sources'][name]}/{name}")
         return self.base.table(name)
 
+    def earlier(self, name: str) -> DataFrame | None:
+        """A table that only runs write, as the last one left it; None before the first."""
+        return self.table(name) if self.previous and name in self.marker.get("sources", {}) else None
+
     def commands(self, *names: str) -> DataFrame:
         """Commands that no earlier run has seen: a higher seq, or a lower one that arrived since."""
         c = self.base.commands(*names)
@@ -164,17 +170,27 @@ def billing_run(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 # ---- purchasing and stock --------------------------------------------------------
 
+def _calls(cmds: DataFrame) -> DataFrame:
+    """Who called a command and when, the job it names, and its notes (trimmed, empty as NULL)."""
+    text = lambda key: jtext(F.col("v"), key)
+    return with_args(cmds).select("cmd_id", "actor_id", "ts", text("job_id").alias("job_id"), blank_to_null(trim_spaces(text("notes"))).alias("call_notes"))
+
+
 def purchasing_stock_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Orders, receipts, moves, material requests and reviews applied in seq order."""
     inp = RunInputs(spark, root, _out(spark, "purchasing_stock_run", out))
     users, jobs, items = inp.table("users"), inp.table("jobs"), inp.table("inventory_items")
     suppliers, requests = inp.table("suppliers"), inp.table("material_requests")
-    po = stock.create_purchase_orders(inp.commands("create_purchase_order"), users, suppliers, items)
-    orders = po["purchase_orders"]
+    old_orders, old_lines = inp.earlier("purchase_orders"), inp.earlier("purchase_order_items")
+    po = stock.create_purchase_orders(inp.commands("create_purchase_order"), users, suppliers, items, old_orders)
+    orders = po["purchase_orders"].withColumn("received_by", F.lit(None).cast("string")).withColumn("received_at", F.lit(None).cast("timestamp"))
+    lines = po["purchase_order_items"]
+    if old_orders is not None:
+        orders, lines = old_orders.unionByName(orders), old_lines.unionByName(lines)
     rec = stock.judge_receipts(inp.commands("receive_purchase_order"), users, orders)
     ok_rec = rec.filter(F.col("reason").isNull()).select(F.col("target_id").alias("purchase_order_id"), "seq",
                                                          F.col("cmd_id").alias("_rcmd"), "ts", "actor_id")
-    receipt_lines = (po["purchase_order_items"].join(ok_rec, "purchase_order_id")
+    receipt_lines = (lines.join(ok_rec, "purchase_order_id")
                      .join(stock._items(items), F.col("inventory_item_id") == F.col("item_id"), "left")
                      .select(F.lit("receipt_line").alias("kind"), "item_id",
                              "seq", F.concat_ws(":", "_rcmd", "id").alias("cmd_id"), "ts", "actor_id",
@@ -205,10 +221,12 @@ def purchasing_stock_run(spark: SparkSession, root: str, out: str | None = None)
                             F.lit(None).cast("timestamp").alias("reviewed_at"),
                             F.lit(None).cast("string").alias("review_notes"), F.col("ts").alias("created_at")))
     reviews = (folded.filter((F.col("kind") == "review") & F.col("accepted"))
-               .groupBy("request_id").agg(F.max_by(F.struct("request_status", "cmd_id"), F.struct("seq", "cmd_id")).alias("l")))
+               .join(_calls(inp.commands("review_material_request")), "cmd_id")
+               .groupBy("request_id").agg(F.max_by(F.struct("request_status", "actor_id", "ts", "call_notes"), F.struct("seq", "cmd_id")).alias("l")))
     all_req = requests.unionByName(new_requests)
-    req_out = (all_req.join(reviews.withColumnRenamed("request_id", "id"), "id", "left")
-               .withColumn("status", F.coalesce("l.request_status", "status")).drop("l"))
+    stamps = {"status": "request_status", "reviewed_by": "actor_id", "reviewed_at": "ts", "review_notes": "call_notes"}
+    req_out = all_req.join(reviews.withColumnRenamed("request_id", "id"), "id", "left").select(
+        *[F.when(F.col("l").isNotNull(), F.col(f"l.{stamps[c]}")).otherwise(F.col(c)).alias(c) if c in stamps else F.col(c) for c in all_req.columns])
     verdicts = folded.filter(F.col("kind") != "snapshot_request").select(
         "cmd_id", "seq", "kind", "item_id", "accepted", "reason", "balance_after")
     receipts_v = rec.select("cmd_id", "seq", F.lit("receipt").alias("kind"), F.lit(None).cast("string").alias("item_id"),
@@ -219,23 +237,23 @@ def purchasing_stock_run(spark: SparkSession, root: str, out: str | None = None)
     received = ok_rec.groupBy("purchase_order_id").agg(F.min_by(F.struct("actor_id", "ts"), "seq").alias("r"))
     orders_out = (orders.join(received.withColumnRenamed("purchase_order_id", "order_id"), "order_id", "left")
                   .withColumn("status", F.when(F.col("r").isNotNull(), F.lit("received")).otherwise(F.col("status")))
-                  .withColumn("received_by", F.col("r.actor_id")).withColumn("received_at", F.col("r.ts")).drop("r"))
-    move_notes = (inp.commands("move_inventory").select(
-        "cmd_id", F.expr("nullif(trim(BOTH ' ' FROM get_json_object(args, '$.notes')), '')").alias("_mnote")))
-    receipt_notes = (po["purchase_order_items"].join(ok_rec, "purchase_order_id")
-                     .join(orders.select(F.col("order_id").alias("purchase_order_id"), "order_number"), "purchase_order_id")
-                     .select(F.concat_ws(":", "_rcmd", "id").alias("cmd_id"),
-                             F.concat(F.lit("Purchase order "), F.col("order_number")).alias("_rnote")))
-    notes = (F.when(F.col("kind") == "review",
-                    F.concat(F.lit("Approved technician request "), F.substring("request_id", 1, 8)))
-             .when(F.col("kind") == "receipt_line", F.col("_rnote")).otherwise(F.col("_mnote")))
-    moves = (moved.join(move_notes, "cmd_id", "left").join(receipt_notes, "cmd_id", "left")
-             .select(F.col("cmd_id").alias("id"), "item_id", "direction", F.col("moved").alias("qty"),
-                     notes.alias("notes"), "kind", "seq"))
-    _finish(inp, {"inventory_items": items_out, "material_requests": req_out},
-            verdicts.unionByName(receipts_v).unionByName(orders_v),
-            {"purchase_orders": orders_out, "purchase_order_items": po["purchase_order_items"],
-             "inventory_moves": moves})
+                  .withColumn("received_by", F.coalesce("r.actor_id", "received_by"))
+                  .withColumn("received_at", F.coalesce("r.ts", "received_at")).drop("r").select(*orders.columns))
+    moves_called = _calls(inp.commands("move_inventory")).select("cmd_id", "actor_id", "ts", "job_id", F.col("call_notes").alias("notes"))
+    receipts_called = (lines.join(ok_rec, "purchase_order_id")
+                       .join(orders.select(F.col("order_id").alias("purchase_order_id"), "order_number"), "purchase_order_id")
+                       .select(F.concat_ws(":", "_rcmd", "id").alias("cmd_id"), "actor_id", "ts", F.lit(None).cast("string").alias("job_id"),
+                               F.concat(F.lit("Purchase order "), F.col("order_number")).alias("notes")))
+    reviews_called = (moved.filter("kind = 'review'").select("cmd_id", "request_id")
+                      .join(_calls(inp.commands("review_material_request")).drop("job_id", "call_notes"), "cmd_id")
+                      .join(all_req.select(F.col("id").alias("request_id"), "job_id"), "request_id")
+                      .select("cmd_id", "actor_id", "ts", "job_id", F.concat(F.lit("Approved technician request "), F.substring("request_id", 1, 8)).alias("notes")))
+    moves = (moved.join(moves_called.unionByName(receipts_called).unionByName(reviews_called), "cmd_id")
+             .join(items.select(F.col("id").alias("item_id"), "business_id"), "item_id", "left")
+             .select(F.col("cmd_id").alias("id"), "business_id", "item_id", "job_id", "direction", F.col("moved").alias("qty"), "notes",
+                     F.col("actor_id").alias("created_by"), F.col("ts").alias("created_at"), "kind", "seq"))
+    _finish(inp, {"inventory_items": items_out, "material_requests": req_out, "purchase_orders": orders_out, "purchase_order_items": lines},
+            verdicts.unionByName(receipts_v).unionByName(orders_v), {"inventory_moves": moves})
     return (spark.read.parquet(f"{inp.gen}/inventory_items").select(F.col("id").alias("item_id"), "qty_on_hand")
             .join(spark.read.parquet(f"{inp.gen}/inventory_moves").groupBy("item_id")
                   .agg(F.count("*").alias("n_moves")), "item_id", "left")
