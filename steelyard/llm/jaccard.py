@@ -1,15 +1,17 @@
 """Near-duplicate texts by a grouped prefix join on word shingles.
 
-Texts with the same shingle set collapse into one group first, which stands for
-all of them. Under one global order of shingles, two sets that are similar
-enough share a shingle among their first few (their prefixes). Shingles that a
-noticeable share of all texts holds come last in that order, so common
-passages rarely lead to a pair. Groups that share a prefix shingle are compared
-with the one among them whose prefix is shared most; only groups that this
-leaves in different components are then paired with each other. Sizes, parity
-bitmaps and finally the shingles of both texts decide; members get their
-group's result. Where many groups share one shingle, their bitmaps are compared
-in cells of bounded size, and only pairs that may be similar become rows.
+Texts with the same shingle set count as one text. Under one global order of
+shingles, two sets that are similar enough share a shingle among their first
+few (their prefixes). Shingles that a noticeable share of all texts holds come
+last in that order, so common passages rarely lead to a pair. Sets with the same
+prefix and size form a group, and only groups enter the join. Those that share a
+prefix shingle are compared by size with the one among them whose prefix is
+shared most; pairs of groups that pass are expanded to their members, which
+parity bitmaps and finally the shingles of both texts verify. Only what this
+leaves in different components is then paired with each other, the likeliest
+pair of every component first, since each link found spares many others. Where
+many sets share one shingle, their bitmaps are compared in cells of bounded
+size, and only pairs that may be similar become rows.
 
 Defined results: null and empty texts have no shingles and link with nothing;
 rows with a null doc_id are returned without links; other columns are ignored;
@@ -31,7 +33,7 @@ from steelyard.llm.texts import documents, slices, written
 
 #: Shingles held by at least this share of all texts come last. There are at most (shingles per text) / share of them.
 COMMON = 0.001
-#: A shingle that more groups share is compared in cells of about ``CELL`` groups instead of by a join.
+#: A shingle that more sets share is compared in cells of about ``CELL`` sets instead of by a join.
 CROWDED, CELL = 32, 1024
 #: Bytes of the shortest bitmap; longer ones fold onto it.
 SHORTEST = 128
@@ -60,20 +62,22 @@ def fewest_differences(a: bytes, b: bytes) -> int:
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n and key of every text; some rows also carry shingles that are common nearby."""
+    """doc_id, n, key and a hash of every text; some rows also carry shingles that are common nearby."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in slices(batches, 8192):
+        for part in slices(batches, 2048):
             sets = [shingles(t, words) for t in part["text"]]
+            out = pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "text_key": part["text_key"], "n": [len(s) for s in sets],
+                                "key": [set_key(s) for s in sets], "common": None})
             seen, times = np.unique(np.concatenate(sets), return_counts=True)
             often = times >= max(2, COMMON * len(sets))
-            out = pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "n": [len(s) for s in sets], "key": [set_key(s) for s in sets], "common": None})
             out.at[0, "common"] = [{"shingle": int(s), "times": int(t)} for s, t in zip(seen[often].astype(np.int64), times[often])]
             yield out
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n long, key long, common array<struct<shingle:long,times:long>>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(
+        run, "doc_id long, text_key long, n long, key long, common array<struct<shingle:long,times:long>>")
 
 
 def prefixes(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
-    """key, n, prefix and bitmap of the texts' groups; a group can occur in several tasks."""
+    """key, n, bitmap and group of the texts' sets, and each group's prefix once a task; a set can occur in several tasks."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,15 +93,18 @@ def prefixes(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> D
                 if len(last):
                     at = np.minimum(np.searchsorted(last, found), len(last) - 1)
                     found = found[np.argsort(last[at] == found, kind="stable")]
-                out.append((key, n, found[:n - -(-percent * n // 100) + 1].astype(np.int64), parity(found)))
-            yield pd.DataFrame(out, columns=["key", "n", "prefix", "bitmap"])
-    return docs.select(F.lit(0).alias("doc_id"), "text").mapInPandas(run, "key long, n long, prefix array<long>, bitmap binary")
+                prefix = found[:n - -(-percent * n // 100) + 1]
+                group = set_key(np.r_[prefix, np.uint64(n)])
+                out.append((key, n, parity(found), group, None if ("group", group) in met else prefix.astype(np.int64)))
+                met.add(("group", group))
+            yield pd.DataFrame(out, columns=["key", "n", "bitmap", "group", "prefix"])
+    return docs.select(F.lit(0).alias("doc_id"), "text").mapInPandas(run, "key long, n long, bitmap binary, group long, prefix array<long>")
 
 
 def crowded_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of groups in different parts that share a shingle and may be similar.
+    """Pairs (a, b) of sets in different parts that share a shingle and may be similar.
 
-    ``entries`` has shingle, part, key, n and bitmap. The groups of a shingle are
+    ``entries`` has shingle, part, key, n and bitmap. The sets of a shingle are
     dealt into blocks, and every two blocks meet in one cell.
     """
     blocks = entries.groupBy("shingle").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
@@ -115,6 +122,7 @@ def crowded_pairs(entries: DataFrame, percent: int) -> DataFrame:
             x, y = left[i:i + 64, None], right[None]
             differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=2, dtype=np.int64)
             apart = part[x] < part[y] if block.min() == block.max() else part[x] != part[y]
+            apart &= 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
             at, to = np.nonzero(apart & ((100 + percent) * differ <= (100 - percent) * (n[x] + n[y])))
             found.append(np.stack([key[left[i + at]], key[right[to]]]))
         pairs = np.sort(np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1), axis=0)
@@ -123,15 +131,22 @@ def crowded_pairs(entries: DataFrame, percent: int) -> DataFrame:
         compare, "a long, b long")
 
 
-def similar_pairs(pairs: DataFrame, bitmaps: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of groups (a, b) whose shingle sets are similar enough, with their first documents."""
+def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that their bitmaps don't rule out, with the share of shingles that surely differ."""
     def may_link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batches:
             # 100 * both >= percent * either, with the union and overlap written by sizes and differences.
-            most = (100 - percent) * (p["n_a"] + p["n_b"]) / (100 + percent)
-            keep = [fewest_differences(a, b) <= m for a, b, m in zip(p["bits_a"], p["bits_b"], most)]
-            yield p.loc[keep, ["a", "b"]]
+            total = p["n_a"] + p["n_b"]
+            differ = np.array([fewest_differences(a, b) for a, b in zip(p["bits_a"], p["bits_b"])], dtype=np.int64)
+            yield p.assign(apart=differ / total).loc[(100 + percent) * differ <= (100 - percent) * total, ["a", "b", "apart"]]
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(f"bits_{name}"))
+    return written(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(may_link, "a long, b long, apart double"), "candidates")
+
 
+def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose shingle sets are similar enough, by the texts themselves."""
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in batches:
             keep, last_a, last_b = [], (None, None), (None, None)
@@ -143,17 +158,13 @@ def similar_pairs(pairs: DataFrame, bitmaps: DataFrame, members: DataFrame, docs
                 x, y = last_a[1], last_b[1]
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield p.loc[keep, ["a", "b", "id_a", "id_b"]]
+            yield p.loc[keep, ["a", "b"]]
 
-    def side(table: DataFrame, name: str, **columns: str) -> DataFrame:
-        return table.select(F.col("key").alias(name), *[F.col(c).alias(f"{c_as}_{name}") for c_as, c in columns.items()])
-    left = written(pairs.join(side(bitmaps, "a", n="n", bits="bitmap"), "a").join(side(bitmaps, "b", n="n", bits="bitmap"), "b")
-                   .mapInPandas(may_link, "a long, b long"), "candidates")
-    asked = left.select(F.col("a").alias("key")).unionByName(left.select(F.col("b").alias("key"))).distinct()
-    texts = written(members.join(asked, "key").join(docs.select("doc_id", "text"), "doc_id").dropDuplicates(["key"])
-                    .select("key", "doc_id", "text"), "candidate_texts")
-    return written(left.join(side(texts, "a", id="doc_id", text="text"), "a").join(side(texts, "b", id="doc_id", text="text"), "b")
-                   .mapInPandas(link, "a long, b long, id_a long, id_b long"), "similar_pairs")
+    pairs = written(pairs.select("a", "b"), "asked_pairs")
+    asked = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
+    texts = written(members.join(asked, "key").join(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), ["doc_id", "text_key"])
+                    .dropDuplicates(["key"]).select("key", "text"), "candidate_texts")
+    return written(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").mapInPandas(link, "a long, b long"), "similar_pairs")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -161,47 +172,62 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Returns doc_id, n_shingles and component_id for every row.
     """
-    sets = written(shingle_sets(docs, words), "shingle_sets")
-    total = sets.count()
-    common = (sets.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.times").alias("times"))
+    texts = written(shingle_sets(docs, words), "shingle_sets")
+    total = texts.count()
+    common = (texts.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.times").alias("times"))
               .filter(F.col("times") >= max(3, COMMON * total)).select("shingle").toPandas()["shingle"].to_numpy(dtype=np.int64).astype(np.uint64))
-    groups = written(prefixes(docs, np.sort(common), words, percent), "prefixes")
-    bitmaps = written(groups.groupBy("key").agg(F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "bitmaps")
-    members = written(sets.filter("n > 0 AND doc_id IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "groups")
-
-    entries = groups.select("key", "n", F.explode("prefix").alias("shingle"))
-    held = entries.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("times")).filter("low < high")
-    several = written(entries.join(written(held.select("shingle", "times"), "shared_shingles"), "shingle"), "several_entries")
+    found = written(prefixes(docs.filter("doc_id IS NOT NULL"), np.sort(common), words, percent), "prefixes")
+    sets = written(found.groupBy("key").agg(F.first("n").alias("n"), F.first("bitmap").alias("bitmap"), F.first("group").alias("group")), "sets")
+    members = written(texts.filter("n > 0 AND doc_id IS NOT NULL").groupBy("key").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+                      .select("key", "first.*"), "members")
+    groups = written(sets.groupBy("group").agg(F.first("n").alias("n"), F.min("key").alias("head"), F.count("*").alias("sets")), "groups")
+
+    # Groups that share a prefix shingle with another group.
+    entries = found.select("group", F.explode("prefix").alias("shingle"))
+    held = entries.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("times")).filter("low < high")
+    several = written(entries.join(held.select("shingle", "times"), "shingle").distinct(), "shared_entries")
     # The text that near copies derive from shares most of its prefix with them, so it is the one to compare them with.
-    weights = several.groupBy("key").agg(F.sum("times").alias("weight"))
-    first = several.join(weights, "key").groupBy("shingle").agg(F.max(F.struct("weight", "key")).alias("top")).select("shingle", F.col("top.key").alias("first"))
-    shared = written(several.select("shingle", "key", "n").join(written(first, "firsts"), "shingle"), "shared_entries")
+    weights = several.groupBy("group").agg(F.sum("times").alias("weight"))
+    first = several.join(weights, "group").groupBy("shingle").agg(F.max(F.struct("weight", "group")).alias("top")).select("shingle", F.col("top.group").alias("first"))
 
     def by_size(pairs: DataFrame) -> DataFrame:
-        return pairs.filter(F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")).select("a", "b").distinct()
-    sizes = bitmaps.select(F.col("key").alias("first"), F.col("n").alias("n_b"))
-    near = by_size(shared.filter("key <> first").select(F.col("key").alias("a"), F.col("n").alias("n_a"), "first").distinct()
-                   .join(sizes, "first").withColumnRenamed("first", "b"))
-    links = similar_pairs(near, bitmaps, members, docs, words, percent)
-
-    parts = connected_components(links)
-    placed = written(shared.filter("key <> first").join(parts.withColumnRenamed("id", "key"), "key", "left")
-                     .select("shingle", "key", "n", F.coalesce("component_id", "key").alias("part")).distinct(), "placed_entries")
+        return pairs.filter(F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b"))
+    near = several.join(first, "shingle").filter("group <> first").select("group", "first").distinct()
+    near = by_size(near.join(groups.select("group", F.col("n").alias("n_a")), "group")
+                   .join(groups.select(F.col("group").alias("first"), F.col("n").alias("n_b"), F.col("head").alias("b")), "first"))
+    near = near.select("group", "b").unionByName(groups.filter("sets > 1").select("group", F.col("head").alias("b")))
+    near = near.join(sets.select("group", F.col("key").alias("a")), "group").filter("a <> b").select("a", "b")
+    links = similar_pairs(likely_pairs(near, sets, percent), members, docs, words, percent)
+
+    # Sets that share a prefix shingle, or their whole prefix, but are not in one component yet.
+    shared = several.select("shingle", "group").unionByName(groups.filter("sets > 1").select(F.col("group").alias("shingle"), "group"))
+    parts = connected_components(links).withColumnRenamed("id", "key")
+    placed = written(shared.join(sets.select("group", "key", "n"), "group").join(parts, "key", "left")
+                     .select("shingle", "key", "n", F.coalesce("component_id", "key").alias("part")), "placed_entries")
     split = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("times")).filter("low < high")
     split = written(placed.join(split.select("shingle", (F.col("times") > CROWDED).alias("crowded")), "shingle"), "split_entries")
-    crowded = crowded_pairs(split.filter("crowded").join(bitmaps.select("key", "bitmap"), "key"), percent)
+    crowded = crowded_pairs(split.filter("crowded").join(sets.select("key", "bitmap"), "key"), percent)
     placed = split.filter("NOT crowded")
-    sides = placed.select("shingle", "part").distinct()
-    across = sides.withColumnRenamed("part", "part_a").join(sides.withColumnRenamed("part", "part_b"), "shingle").filter("part_a < part_b")
-    rest = by_size(across.join(placed.select("shingle", F.col("part").alias("part_a"), F.col("key").alias("a"), F.col("n").alias("n_a")), ["shingle", "part_a"])
-                   .join(placed.select("shingle", F.col("part").alias("part_b"), F.col("key").alias("b"), F.col("n").alias("n_b")), ["shingle", "part_b"]))
+    other = placed.select("shingle", F.col("part").alias("part_b"), F.col("key").alias("b"), F.col("n").alias("n_b"))
+    rest = by_size(placed.select("shingle", F.col("part").alias("part_a"), F.col("key").alias("a"), F.col("n").alias("n_a"))
+                   .join(other, "shingle").filter("part_a < part_b"))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(crowded).distinct()
-    links = links.unionByName(similar_pairs(rest, bitmaps, members, docs, words, percent))
-
-    whole = connected_components(links.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    per_group = written(members.join(whole.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                        .select("key", F.coalesce("component_id", "doc_id").alias("component_id")), "group_components")
-    return (sets.join(per_group, "key", "left")
+    rest = likely_pairs(rest, sets, percent)
+    for likeliest in (True, False):
+        left = (rest.join(parts.toDF("a", "part_a"), "a", "left").join(parts.toDF("b", "part_b"), "b", "left")
+                .withColumns({"part_a": F.coalesce("part_a", "a"), "part_b": F.coalesce("part_b", "b")}).filter("part_a <> part_b"))
+        if likeliest:
+            rest = left = written(left.select("a", "b", "apart", "part_a", "part_b"), "open_pairs")
+            best = F.min(F.struct("apart", "a", "b")).alias("best")
+            left = left.groupBy("part_a").agg(best).select("best.*").unionByName(left.groupBy("part_b").agg(best).select("best.*")).distinct()
+            rest = rest.select("a", "b", "apart")
+        links = links.unionByName(similar_pairs(left, members, docs, words, percent))
+        parts = connected_components(links).withColumnRenamed("id", "key")
+
+    placed = written(members.join(parts, "key", "left").select("key", "doc_id", F.coalesce("component_id", "key").alias("part")), "placed_members")
+    lowest = placed.groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    per_set = written(placed.join(lowest, "part").select("key", "component_id"), "set_components")
+    return (texts.join(per_set, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
