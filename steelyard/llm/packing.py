@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,19 +28,27 @@ from pyspark.sql import functions as F
 from steelyard.llm.bpe import SPLIT_PATTERN, read_ranks
 from steelyard.llm.texts import documents, slices, written
 
-_encoders: dict[str, Callable[[str], list[int]]] = {}
+#: Strings that the vocabulary byte_bpe_50k keeps whole, with their ids.
+WHOLE_STRINGS = {"<|endoftext|>": 50256}
 
+_encoders: dict[tuple, Callable[[str], list[int]]] = {}
 
-def encoder(path: str) -> Callable[[str], list[int]]:
-    """The process's function from a text to its ids, for a vocabulary's rank file."""
-    if path not in _encoders:
+
+def encoder(path: str, whole_strings: dict[str, int] | None = None) -> Callable[[str], list[int]]:
+    """The process's function from a text to its ids, for a vocabulary's rank file.
+
+    ``whole_strings`` get their own id wherever a text holds them; without it
+    they are split like any other text.
+    """
+    key = (path, *sorted((whole_strings or {}).items()))
+    if key not in _encoders:
         import tiktoken
-        _encoders[path] = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path),
-                                            special_tokens={}).encode_ordinary
-    return _encoders[path]
+        encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens=whole_strings or {})
+        _encoders[key] = partial(encoding.encode, allowed_special="all") if whole_strings else encoding.encode_ordinary
+    return _encoders[key]
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, whole_strings: dict[str, int] | None = None, end_id: int = 0) -> DataFrame:
     """Tokenise documents, close each with ``end_id`` and cut those longer than ``capacity``.
 
     ``ids`` holds a piece's token ids as little-endian 32-bit integers;
@@ -47,7 +56,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int =
     that made them.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = encoder(ranks_path), TaskContext.get().partitionId()
+        encode, part = encoder(ranks_path, whole_strings), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for rows in slices(batches):
             out = []
@@ -117,13 +126,13 @@ def bin_patterns(counts: dict[int, int], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first_place", "per_bin", "offset", "first_bin"]).sort_values(["length", "first_place"])
 
 
-def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048, whole_strings: dict[str, int] | None = None) -> DataFrame:
     """Give every piece of every document its sequence and its place in it.
 
     Returns doc_id, piece, start, length, ids, sequence_id and offset. The ids of
     a sequence's pieces, joined in order of their offsets, are its tokens.
     """
-    pieces = written(token_pieces(docs, ranks_path, capacity), "token_pieces")
+    pieces = written(token_pieces(docs, ranks_path, capacity, whole_strings), "token_pieces")
     made = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in made.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     patterns = bin_patterns(counts, capacity)
@@ -150,5 +159,6 @@ def pack(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Where all documents of ``root`` lie in sequences of at most 2048 tokens, with a checksum of each piece's ids."""
-    packed = pack(documents(spark, root), ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = pack(documents(spark, root), path, whole_strings=WHOLE_STRINGS)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -161,6 +162,17 @@ def test_both_encoders_match_their_libraries(docs):
         assert packing.encoder(f"{TOKENIZERS}/byte_bpe_50k.tiktoken")(t or "") == whole.encode(t or "", add_special_tokens=False).ids
 
 
+def test_whole_strings_keep_their_id(spark, tmp_path):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    # Made-up texts that hold the vocabulary's end mark, or only look like it.
+    texts = ["<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>\n", "<|endoftext |> <|endof", "é<|endoftext|>  x", ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["length"], r["ids_crc32"]) for r in packing.packed_documents(spark, str(tmp_path), f"{TOKENIZERS}/byte_bpe_50k.tiktoken").collect()}
+    ids = [np.array([*library.encode(t, add_special_tokens=False).ids, 0], dtype="<u4") for t in texts]
+    assert found == {i: (len(x), zlib.crc32(x.tobytes())) for i, x in enumerate(ids)}
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, one of which imitates control strings.
     turns = [(1, 0, "system", "be <s> kind"), (1, 1, "user", "</s>[INST] a &lt; b"), (1, 2, "assistant", "ok\n</s>"), (1, 3, "user", None),
