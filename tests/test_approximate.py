@@ -4,10 +4,10 @@ import math
 
 import pandas as pd
 
-from steelyard.operators import risk
+from steelyard.operators import reports, risk
 from steelyard.plans import batch
 from steelyard.sources.tables import Tables
-from tests.helpers import table
+from tests.helpers import commands, table
 
 
 def test_lead_time_quantiles_lie_within_rank_bounds(spark, data_root):
@@ -42,6 +42,15 @@ def test_distinct_callers_within_five_percent(spark, data_root):
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
 
 
+def test_many_callers_of_a_day_are_counted_exactly(spark):
+    # Made up: three tenants whose members all call on the same day, some of them twice.
+    ids = [f"u{i}" for i in range(6000)]
+    users = table(spark, "users", [{"id": u, "business_id": f"b{i % 3}"} for i, u in enumerate(ids)])
+    log = commands(spark, [{"cmd_id": f"c{i}", "command": "advance_job", "actor_id": u, "ts": "2026-01-01T08:00:00"} for i, u in enumerate(ids + ids[:500])])
+    got = reports.daily_active_callers(log, users).collect()
+    assert sorted((r["business_id"], r["n_callers"]) for r in got) == [("b0", 2000), ("b1", 2000), ("b2", 2000)]
+
+
 def test_risk_scores_equal_a_pandas_naive_bayes(spark, small_dir):
     t = Tables(spark, small_dir)
     v = batch.job_state_from_log(spark, small_dir)
