@@ -1,5 +1,6 @@
 """Runs write new snapshots and a marker; running again on the same folder repeats no effect."""
 
+import glob
 import tempfile
 
 from steelyard.plans import runs
@@ -25,3 +26,9 @@ def test_billing_run_rerun_keeps_payments(spark, small_dir):
     a = sorted(map(tuple, runs.billing_run(spark, small_dir, out).collect()))
     b = sorted(map(tuple, runs.billing_run(spark, small_dir, out).collect()))
     assert a == b and len(a) > 0
+
+
+def test_feed_is_written_as_one_file_per_tenant(spark, small_dir, scratch):
+    runs.notification_feed_run(spark, small_dir, scratch)
+    folders = glob.glob(f"{scratch}/feed/tenant=*")
+    assert len(folders) > 1 and len(glob.glob(f"{scratch}/feed/tenant=*/*.parquet")) == len(folders)
