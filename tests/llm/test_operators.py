@@ -111,6 +111,17 @@ def test_neighbours_match_brute_force(vectors):
     assert [r["vec_id"] for r in got if r["query_id"] == 140][:1] == [1]
 
 
+def test_neighbours_are_found_by_verifying_few_vectors():
+    # Made up: directions without any clusters, the hardest case for windows.
+    rows = np.random.default_rng(3).normal(size=(4000, 64))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    queries, own = rows[:64], np.eye(64, 4000, dtype=bool)
+    scores = neighbours.SortedProjections(rows, 2).search(queries, 5, 0.55, own)
+    best = np.sort(np.where(own, -2, queries @ rows.T), axis=1)[:, -5:]
+    assert np.mean(np.sort(scores, axis=1)[:, -5:] >= best[:, :1] - 1e-9) >= 0.9
+    assert np.mean(scores > -2) < 0.5
+
+
 def test_vector_links_match_brute_force(vectors):
     links = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.95).sum(axis=1) - 1
     got = {r["vec_id"]: r for r in vector_dedup.near_duplicates(vectors).collect()}
