@@ -28,8 +28,8 @@ from steelyard.llm.texts import chunks, documents, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Chunks of text (a word with its space and punctuation) kept per Python process. Beyond it the memory starts anew; results do not depend on it.
-KNOWN_CHUNKS = 400_000
+#: Chunks of text (a word with its space and punctuation) kept per Python process. Of these, the half that was not met for longest makes room for new ones; results do not depend on it.
+KNOWN_CHUNKS = 1_000_000
 #: Bytes of new words handed to one recursive query, which bounds its memory.
 QUERY_BYTES = 400_000
 
@@ -96,6 +96,7 @@ class WordEncoder:
         import regex
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.tokens = {t: (r.to_bytes(4, "little"), t) for t, r in ranks.items()}
         merges = [((ranks[t[:i]] << 20) + ranks[t[i:]], r) for t, r in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
@@ -105,13 +106,15 @@ class WordEncoder:
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self.db.unregister("given")
         self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.older: dict[str, tuple[bytes, bytes]] = {}
 
     def contract(self, words: list[str]) -> dict[str, tuple[bytes, bytes]]:
-        """Encode and decode distinct words, a bounded number of bytes per query."""
+        """Encode and decode distinct words, a bounded number of bytes per query; a word that is a token needs none."""
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
-        out: dict[str, tuple[bytes, bytes]] = {}
-        for step, chosen in ((CONTRACT_ONE, [i for i, r in enumerate(raw) if len(r) <= LONG_WORD]),
-                             (CONTRACT_ALL, [i for i, r in enumerate(raw) if len(r) > LONG_WORD])):
+        out = {w: self.tokens[r] for w, r in zip(words, raw) if r in self.tokens}
+        rest = [i for i, w in enumerate(words) if w not in out]
+        for step, chosen in ((CONTRACT_ONE, [i for i in rest if len(raw[i]) <= LONG_WORD]),
+                             (CONTRACT_ALL, [i for i in rest if len(raw[i]) > LONG_WORD])):
             begin = size = 0
             for end, i in enumerate(chosen, 1):
                 size += len(raw[i])
@@ -140,17 +143,19 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Per text its ids (little-endian 32-bit) and the bytes that they decode to."""
         split = [chunks(t) for t in texts]
-        new = {c for parts in split for c in parts if c not in self.known}
-        if len(self.known) + len(new) > KNOWN_CHUNKS:
-            self.known.clear()
-            new = {c for parts in split for c in parts}
-        words = {c: self.split(c) for c in new}
-        coded = self.contract(list({w for ws in words.values() for w in ws}))
+        met = set().union(*split)
+        new = met - self.known.keys()
+        if len(self.known) + len(new) > KNOWN_CHUNKS // 2:
+            self.known, self.older, new = {}, self.known, met
+        again = new & self.older.keys()
+        self.known.update((c, self.older[c]) for c in again)
+        words = {c: self.split(c) for c in new - again}
+        coded = self.contract(list(set().union(*words.values())))
         for c, ws in words.items():
-            self.known[c] = (b"".join([coded[w][0] for w in ws]), b"".join([coded[w][1] for w in ws]))
+            self.known[c] = coded[ws[0]] if len(ws) == 1 else (b"".join([coded[w][0] for w in ws]), b"".join([coded[w][1] for w in ws]))
         for parts in split:
-            pairs = [self.known[c] for c in parts]
-            yield b"".join([p[0] for p in pairs]), b"".join([p[1] for p in pairs])
+            ids, decoded = zip(*map(self.known.__getitem__, parts))
+            yield b"".join(ids), b"".join(decoded)
 
 
 _encoders: dict[str, WordEncoder] = {}
