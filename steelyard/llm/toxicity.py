@@ -179,10 +179,10 @@ def score(docs: DataFrame, model: NearestExamples | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for part in (batch.iloc[i:i + 512] for batch in batches for i in range(0, len(batch), 512)):
             found = [shared.value.score(t) if shared.value and isinstance(t, str) else (shared.value.without if shared.value else 0.0, [])
-                     for t in batch["text"]]
-            yield batch.assign(toxicity=[s for s, _ in found], evidence=[e for _, e in found])
+                     for t in part["text"]]
+            yield part.assign(toxicity=[s for s, _ in found], evidence=[e for _, e in found])
     return docs.select(kept).mapInPandas(run, schema)
 
 
