@@ -4,9 +4,11 @@ Equal vectors are folded into one first. Coarse centroids, learned on a bounded
 sample, deal the rest into inverted lists; residuals are coded per subspace. A
 vector probes every list whose boundary is no farther from it than a linked
 vector can be, so all close pairs on two sides of a boundary meet, and only
-lists numbered after its own, so each pair meets once. Table lookups give its distance to the coded vectors;
-with the coding error added, no close vector is dropped, and what is left is
-decided by exact cosine. Lists are cut into cells of bounded size, and a cell
+lists numbered after its own, so each pair meets once. One matrix product gives
+the distances of many vectors to the coded ones; with the coding error added, no
+close vector is dropped, and what is left is decided by exact cosine. There are
+about as many lists as the root of the number of vectors, so that vectors without
+clusters, which probe most lists, are not copied ever more often. Lists are cut into cells of bounded size, and a cell
 returns one row per linked vector (its number of links and the smallest vector
 of its cell's component), never all pairs.
 
@@ -28,7 +30,12 @@ from steelyard.llm.components import connected_components, local_components
 from steelyard.llm.texts import written
 from steelyard.llm.vectors import cosines, matrix, unit, usable_vectors
 
-CELL = 2048
+CELL = 8192
+
+
+def coarse_lists(vectors: int) -> int:
+    """How many inverted lists a number of vectors is dealt into."""
+    return max(1, min(128, vectors // 1024, int(vectors ** 0.5 / 16)))
 
 
 def centroids(rows: np.ndarray, k: int, rounds: int = 8, seed: int = 7) -> np.ndarray:
@@ -71,17 +78,19 @@ class Quantiser:
         near[np.arange(len(units)), own] = True
         return own, near
 
-    def close(self, queries: np.ndarray, rows: np.ndarray, of: int, distance: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs that table lookups can't rule out; rows belong to list ``of``."""
+    def coded(self, rows: np.ndarray, of: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of list ``of`` as their codes give them back, and how far each lies from that."""
         residual = rows - self.coarse[of]
-        asked = queries - self.coarse[of]
-        squared, error = np.zeros((len(queries), len(rows)), dtype=np.float32), np.zeros(len(rows))
+        near = np.empty_like(residual)
         for part, book in zip(self.parts, self.books):
-            code = np.argmax(residual[:, part] @ book.T - (book * book).sum(axis=1) / 2, axis=1)
-            error += ((residual[:, part] - book[code]) ** 2).sum(axis=1)
-            table = ((asked[:, part][:, None] - book[None]) ** 2).sum(axis=2).astype(np.float32)
-            squared += table[:, code]
-        return np.nonzero(squared <= (distance + np.sqrt(error) + 1e-4) ** 2)
+            near[:, part] = book[np.argmax(residual[:, part] @ book.T - (book * book).sum(axis=1) / 2, axis=1)]
+        return near + self.coarse[of], np.sqrt(((residual - near) ** 2).sum(axis=1))
+
+
+def close(queries: np.ndarray, coded: np.ndarray, error: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors and coded rows that may be within ``distance``, given each row's coding error."""
+    least = (1 + (coded * coded).sum(axis=1) - (distance + error) ** 2) / 2 - 1e-4  # the last part covers single precision
+    return np.nonzero(queries.astype(np.float32) @ coded.astype(np.float32).T >= least.astype(np.float32))
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.95, sample: int = 8192, subspaces: int = 16) -> DataFrame:
@@ -98,7 +107,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, sample: int = 8192
     if not len(seen):
         return all_rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     size = classes.count()
-    quantiser = Quantiser(unit(matrix(seen["embedding"])), max(1, min(128, size // 1024)), subspaces)
+    quantiser = Quantiser(unit(matrix(seen["embedding"])), coarse_lists(size), subspaces)
     shared = vectors.sparkSession.sparkContext.broadcast(quantiser)
     distance = float(np.sqrt(2 - 2 * cosine))
 
@@ -125,22 +134,27 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, sample: int = 8192
             return none
         a, b = unit(matrix(queries["embedding"])), unit(matrix(rows["embedding"]))
         ids_a, ids_b = queries["first_id"].to_numpy(), rows["first_id"].to_numpy()
+        copies_a, copies_b = queries["copies"].to_numpy(), rows["copies"].to_numpy()
         inside = (queries["own"] == key[0]).to_numpy()
-        pairs = []
+        coded, error = shared.value.coded(b, key[0])
+        links_a, links_b, trees = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64), []
         for i in range(0, len(a), 256):
-            x, y = shared.value.close(a[i:i + 256], b, key[0], distance)
+            x, y = close(a[i:i + 256], coded, error, distance)
             x += i
             once = ~inside[x] | (ids_a[x] < ids_b[y])
             x, y = x[once], y[once]
             linked = np.concatenate([cosines(a[x[j:j + 50_000]], b[y[j:j + 50_000]]) >= cosine for j in range(0, len(x), 50_000)] or [np.zeros(0, bool)])
-            pairs.append((x[linked], y[linked]))
-        x, y = (np.concatenate(p) for p in zip(*pairs))
-        if not len(x):
+            x, y = x[linked], y[linked]
+            if len(x):
+                np.add.at(links_a, x, copies_b[y])
+                np.add.at(links_b, y, copies_a[x])
+                trees.append(local_components(ids_a[x], ids_b[y]))
+        if not trees:
             return none
-        nodes, labels = local_components(ids_a[x], ids_b[y])
+        nodes, labels = local_components(*(np.concatenate(t) for t in zip(*trees)))
         links = np.zeros(len(nodes), dtype=np.int64)
-        np.add.at(links, np.searchsorted(nodes, ids_a[x]), rows["copies"].to_numpy()[y])
-        np.add.at(links, np.searchsorted(nodes, ids_b[y]), queries["copies"].to_numpy()[x])
+        for ids, n in ((ids_a, links_a), (ids_b, links_b)):
+            np.add.at(links, np.searchsorted(nodes, ids[n > 0]), n[n > 0])
         return pd.DataFrame({"id": nodes, "links": links, "label": labels})
     found = written(asked.groupBy("list", "group", "block").cogroup(members.groupBy("list", "group", "block"))
                     .applyInPandas(compare, "id long, links long, label long"), "vector_links")

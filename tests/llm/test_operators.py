@@ -141,6 +141,12 @@ def test_vector_links_across_lists_match_brute_force(spark):
     assert [got[i] for i in range(4200)] == links.tolist()
 
 
+def test_lists_grow_slower_than_vectors():
+    assert [vector_dedup.coarse_lists(n) for n in (0, 300, 4200)] == [1, 1, 4]
+    for n in (10_000, 50_000, 500_000):
+        assert vector_dedup.coarse_lists(4 * n) <= 2 * vector_dedup.coarse_lists(n) + 1
+
+
 def test_packing_fills_sequences_without_gaps(docs, none):
     got = packing.pack(docs, f"{TOKENIZERS}/byte_bpe_50k.tiktoken", 512).toPandas().sort_values(["sequence_id", "offset"])
     ends = got.groupby("sequence_id")["length"].cumsum()
