@@ -173,17 +173,20 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, la
 
 
 def score(docs: DataFrame, model: NearestExamples | None) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) and ``evidence`` (terms found) to documents."""
-    schema = f"{docs.select([c for c in docs.columns if c not in ('toxicity', 'evidence')])._jdf.schema().toDDL()}, toxicity double, evidence array<string>"
-    kept = [c for c in docs.columns if c not in ("toxicity", "evidence")]
+    """Add ``toxicity`` (0 to 1) and ``evidence`` (terms found) to documents.
+
+    Python tasks return only these two, so the texts do not travel back.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in (batch.iloc[i:i + 512] for batch in batches for i in range(0, len(batch), 512)):
-            found = [shared.value.score(t) if shared.value and isinstance(t, str) else (shared.value.without if shared.value else 0.0, [])
-                     for t in part["text"]]
-            yield part.assign(toxicity=[s for s, _ in found], evidence=[e for _, e in found])
-    return docs.select(kept).mapInPandas(run, schema)
+    @F.pandas_udf("toxicity double, evidence array<string>")
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        model = shared.value
+        found = [model.score(t) if model and isinstance(t, str) else (model.without if model else 0.0, []) for t in texts]
+        return pd.DataFrame({"toxicity": [s for s, _ in found], "evidence": [e for _, e in found]})
+    kept = [c for c in docs.columns if c not in ("toxicity", "evidence")]
+    # Not deterministic for Spark: a filter on the score would otherwise have every text judged twice.
+    return docs.select(*kept, judged.asNondeterministic()("text").alias("_judged")).select(*kept, "_judged.toxicity", "_judged.evidence")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

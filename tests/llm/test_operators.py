@@ -250,3 +250,10 @@ def test_classifiers_separate_held_out_texts(spark):
     assert all((toxic[i] >= 0.7) == (i % 4 == 0) for i in range(160, 240)) and toxic[999] < 0.7
     assert np.mean([(good[i] >= 0.7) == (i % 3 != 0) for i in range(160, 240)]) > 0.95
     assert toxicity.fit(docs, known.limit(0)) is None
+
+
+def test_scoring_keeps_other_columns_as_they_are(spark):
+    # Made up: an id beyond the integers that a double holds, beside a null one.
+    rows = [(2**60 + 1, "some text"), (None, None)]
+    got = toxicity.score(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), None).collect()
+    assert {(r["doc_id"], r["text"], r["toxicity"]) for r in got} == {(*r, 0.0) for r in rows}
