@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steelyard.llm.texts import written
+from steelyard.llm.texts import written, written_as
 
 
 def local_components(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,6 +26,7 @@ def local_components(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarr
         label = new
 
 
+@written_as("components")
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach: columns id, component_id.
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from steelyard.llm.components import connected_components
 from steelyard.llm.hashing import mixed, shingles
-from steelyard.llm.texts import documents, slices, written
+from steelyard.llm.texts import documents, slices, written, written_as
 
 #: Shingles held by at least this share of all texts come last. There are at most (shingles per text) / share of them.
 COMMON = 0.001
@@ -145,6 +145,7 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return written(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(may_link, "a long, b long, apart double"), "candidates")
 
 
+@written_as("similar_pairs")
 def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough, by the texts themselves."""
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,9 +165,10 @@ def similar_pairs(pairs: DataFrame, members: DataFrame, docs: DataFrame, words:
     asked = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
     texts = written(members.join(asked, "key").join(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), ["doc_id", "text_key"])
                     .dropDuplicates(["key"]).select("key", "text"), "candidate_texts")
-    return written(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").mapInPandas(link, "a long, b long"), "similar_pairs")
+    return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").mapInPandas(link, "a long, b long")
 
 
+@written_as("similar_documents")
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link texts whose shingle sets have a Jaccard similarity of at least ``percent``/100.
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steelyard.llm.texts import documents, written
+from steelyard.llm.texts import documents, written, written_as
 
 # Patterns start at the beginning of a run or where the last match ended, and never
 # give characters back, so that long runs of digits or letters take linear time.
@@ -87,6 +87,7 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return docs.withColumn("entities", F.concat(*found))
 
 
+@written_as("disclosing_terms")
 def disclosing_terms(found: DataFrame, share: float = 0.5, support: int = 3) -> DataFrame:
     """The words of each document that disclose one of its entities: columns _row and words.
 
@@ -132,7 +133,7 @@ def disclosing_terms(found: DataFrame, share: float = 0.5, support: int = 3) ->
 def find_personal_data(docs: DataFrame, share: float = 0.5, support: int = 3) -> DataFrame:
     """Add ``entities`` and ``terms`` (spans of disclosing terms outside entities, in order) to documents."""
     found = written(with_entities(docs).withColumn("_row", F.monotonically_increasing_id()), "entities")
-    telling = written(disclosing_terms(found, share, support), "disclosing_terms")
+    telling = disclosing_terms(found, share, support)
     pattern = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{LETTER})"))
     outside = F.filter(places(F.col("text"), pattern), lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     spans = F.transform(outside, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end")))
