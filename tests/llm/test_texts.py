@@ -1,11 +1,11 @@
 """Tables are written in batches whose bytes are bounded, however long the texts are, and go when they are no longer read."""
 
-from pathlib import Path
+from itertools import count
 
+import pytest
 from pyspark.sql import functions as F
 
 from steelyard.llm import repeats, texts
-from steelyard.session import checkpoint_root
 
 
 def test_a_python_task_gets_few_long_texts_at_a_time(spark):
@@ -21,13 +21,15 @@ def test_a_python_task_gets_few_long_texts_at_a_time(spark):
     assert spark.conf.get(key) == before
 
 
-def tables_on_disk(spark):
-    """The tables in the checkpoint folder, as name/run."""
-    root = Path(checkpoint_root(spark).removeprefix("file:")) / "steelyard"
-    return {str(f.relative_to(root)) for f in root.glob("*/*") if any(f.iterdir())}
+@pytest.fixture
+def tables_on_disk(monkeypatch, tmp_path):
+    """Gives the names of the written tables that are still there, sorted."""
+    numbers = count()
+    monkeypatch.setattr(texts, "run_folder", lambda spark, name: f"{tmp_path}/{name}/{next(numbers)}")
+    return lambda: sorted(f.parent.name for f in tmp_path.glob("*/*"))
 
 
-def test_a_step_removes_the_tables_it_wrote_but_not_its_result_or_those_of_others(spark):
+def test_a_step_removes_the_tables_it_wrote_but_not_its_result_or_those_of_others(spark, tables_on_disk):
     @texts.written_as("inner")
     def inner(numbers):
         return texts.written(numbers.filter("id > 1"), "passing")
@@ -36,15 +38,13 @@ def test_a_step_removes_the_tables_it_wrote_but_not_its_result_or_those_of_other
     def outer(numbers):
         return inner(numbers).join(inner(numbers), "id")
     numbers = texts.written(spark.range(5), "numbers")
-    before = tables_on_disk(spark)
     assert sorted(r["id"] for r in outer(numbers).collect()) == [2, 3, 4]
-    assert [t.split("/")[0] for t in tables_on_disk(spark) - before] == ["outer"]
+    assert tables_on_disk() == ["numbers", "outer"]
     assert numbers.count() == 5
 
 
-def test_only_the_found_places_stay_on_disk_when_repeats_are_cut(spark):
+def test_only_the_found_places_stay_on_disk_when_repeats_are_cut(spark, tables_on_disk):
     docs = spark.createDataFrame([(1, "a passage that two documents share, one"), (2, "a passage that two documents share, two")], "doc_id long, text string")
-    before = tables_on_disk(spark)
     got = {r["doc_id"]: bytes(r["kept_bytes"]).decode() for r in repeats.without_repeats(docs, 20).collect()}
     assert got == {1: "one", 2: "two"}
-    assert sorted(t.split("/")[0] for t in tables_on_disk(spark) - before) == ["repeated_places", "repeats"]
+    assert tables_on_disk() == ["repeated_places", "repeats"]
